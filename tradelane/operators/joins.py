@@ -1,0 +1,42 @@
+"""Joining facts to dimensions.
+
+Dimensions here (item catalog, location directory, geography) are reference
+lists that stay roughly fixed while the order feeds grow.  Broadcasting one
+saves shuffling the fact side, but only a side of proven size may be
+broadcast: :func:`bounded_broadcast` counts at most ``max_rows + 1`` rows of
+the dimension and falls back to a shuffled join (which AQE may still turn
+into a broadcast from measured sizes) when the bound does not hold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be broadcast.  A catalog or directory row
+# is well under 1 KB, so this stays far below executor memory.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` if it holds at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The check reads no more than ``max_rows + 1`` rows, so it stays cheap even
+    when the bound fails.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join a fact table to a dimension keyed by ``on``; null keys never match."""
+    return fact.join(bounded_broadcast(dim, max_rows), on=list(on), how=how)
