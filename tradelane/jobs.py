@@ -38,7 +38,10 @@ from tradelane.schemas import (
 from tradelane.operators.merges import insert_new, new_rows, publish_if_clean, replace_by_key
 from tradelane.session import run_folder
 from tradelane.sources.store import TableStore
-from tradelane.sources.tables import Feeds
+from tradelane.sources.tables import Feeds, table_path
+from tradelane.streaming import contracts as contract_stream
+from tradelane.streaming import ledger as ledger_stream
+from tradelane.streaming.sources import feed_stream
 from tradelane.sources.tsv import read_tsv_table, write_tsv_table
 
 
@@ -168,6 +171,20 @@ def wallet_ledger(spark: SparkSession, root: str) -> DataFrame:
     return store.read_appended("wallet_ledger", LEDGER_SCHEMA)
 
 
+def wallet_ledger_stream(spark: SparkSession, root: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Run the ledger stream over every landed wallet poll and return the ledger.
+
+    The stream's checkpoint and the ledger live in one run folder; running the
+    same stream again with that folder resumes where it stopped.
+    """
+    folder = run_folder(spark, "wallet_ledger_stream")
+    store = TableStore(spark, f"{folder}/tables")
+    path = table_path(root, "wallet_feed")
+    polls = feed_stream(spark, path, spark.read.parquet(path).schema, files_per_trigger)
+    ledger_stream.stream_ledger(polls, store, f"{folder}/checkpoint").awaitTermination()
+    return ledger_stream.read_ledger(store)
+
+
 def ledger_unknown_locations(spark: SparkSession, root: str) -> DataFrame:
     """Ledger location ids the directory lacks: the next location lookups."""
     feeds = Feeds(spark, root)
@@ -202,6 +219,16 @@ def contract_items_load(spark: SparkSession, root: str) -> DataFrame:
     return store.read("contract_items", CONTRACT_ITEM_SCHEMA)
 
 
+def contracts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Run the contracts stream over every landed contract poll and return the contracts table."""
+    folder = run_folder(spark, "contracts_stream")
+    store = TableStore(spark, f"{folder}/tables")
+    path = table_path(root, "contract_feed")
+    polls = feed_stream(spark, path, spark.read.parquet(path).schema, files_per_trigger)
+    contract_stream.stream_contracts(polls, store, f"{folder}/checkpoint").awaitTermination()
+    return contract_stream.read_contracts(store)
+
+
 def unloaded_contracts(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     return contract_plans.unloaded_contracts(feeds.contract_feed, feeds.contract_lines)

@@ -99,3 +99,31 @@ def publish_if_clean(failures: DataFrame) -> bool:
     Runs one small job that stops at the first failure it finds.
     """
     return failures.isEmpty()
+
+
+def merge_first_seen(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    seen: str,
+    touch: str,
+) -> DataFrame:
+    """Keep, per key, the fields of the earliest sighting and the latest ``touch``.
+
+    ``seen`` is a sortable column (a struct of the sighting order) carried by both
+    sides.  The side with the smaller ``seen`` supplies every other column, and
+    ``touch`` is the greater of the two, so merging batches in any order, or the
+    same batch twice, ends in the same state.
+    """
+    j = _outer(stored, batch, keys)
+    s_seen, b_seen = F.col(f"s.{seen}"), F.col(f"b.{seen}")
+    take_batch = s_seen.isNull() | (b_seen.isNotNull() & (b_seen < s_seen))
+    out = []
+    for c in stored.columns:
+        if c in keys:
+            out.append(F.col(c))
+        elif c == touch:
+            out.append(F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c))
+        else:
+            out.append(F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+    return j.select(*out)
