@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelane.functions.columns import utc_timestamp
 from tradelane.operators.dedup import first_per_key
+from tradelane.sources.responses import json_records
 
 REGIONAL_FEED = 0
 STRUCTURE_FEED = 1
@@ -209,3 +211,61 @@ def merge_lifecycles(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(F.col("n_polls") > 1, F.col("last_seen")).alias("update_date"),
         "n_polls",
     )
+
+
+# One market order as the order pages deliver it.
+ORDER_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("type_id", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("system_id", T.LongType()),
+        T.StructField("is_buy_order", T.BooleanType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("volume_total", T.LongType()),
+        T.StructField("volume_remain", T.LongType()),
+        T.StructField("min_volume", T.LongType()),
+        T.StructField("range", T.StringType()),
+        T.StructField("duration", T.IntegerType()),
+        T.StructField("issued", T.StringType()),
+    ]
+)
+
+# Tags every order page response carries: which poll, feed, region and page it answers.
+PAGE_TAGS = ("polled_at", "feed_rank", "region_id", "page")
+
+# Columns of decoded feed rows, in order.
+FEED_ROW_COLUMNS = (
+    "order_id",
+    "feed_rank",
+    "region_id",
+    "page",
+    "pos",
+    "type_id",
+    "location_id",
+    "system_id",
+    "is_buy_order",
+    "price",
+    "volume_total",
+    "volume_remain",
+    "min_volume",
+    "range",
+    "duration",
+    "issued",
+    "polled_at",
+)
+
+
+def decode_order_pages(
+    responses: DataFrame,
+    record_schema: T.StructType = ORDER_RECORD_SCHEMA,
+    position: str | None = "pos",
+) -> tuple[DataFrame, DataFrame]:
+    """Order page responses into feed rows; returns ``(rows, rejects)``.
+
+    Each response carries :data:`PAGE_TAGS`, a ``status`` and a JSON ``body``.
+    ``position`` names the column that receives each order's place in its page
+    array; pass None when ``record_schema`` already holds a ``pos`` field.
+    """
+    rows, rejects = json_records(responses, record_schema, carry=PAGE_TAGS, index=position)
+    return rows.select(*FEED_ROW_COLUMNS), rejects
