@@ -126,15 +126,22 @@ def paired_slices(
     """One row per item with orders in both slices: catalog columns and each slice's measures."""
     markets = sorted({origin.location_id, dest.location_id})
     in_markets = F.col("location_id").isin(*markets)
-    # The directory holds one row per location, so this side has at most two rows.
-    names = F.broadcast(named_locations(directory.where(in_markets)))
-    orders = snapshot.where(in_markets & F.col("is_buy_order").isNotNull()).join(names, "location_id")
+    orders = snapshot.where(in_markets & F.col("is_buy_order").isNotNull())
+    # Measures only (fixed-width buffers), so the aggregation is hash based with a
+    # map-side partial step; each slice's location rides along as a number.
     slices = orders.groupBy("type_id").agg(
-        F.max(F.when(origin.mask(), F.col("name"))).alias("origin_name"),
+        F.max(F.when(origin.mask(), F.col("location_id"))).alias("origin_location"),
         *book_measures(origin.mask(), "origin_"),
-        F.max(F.when(dest.mask(), F.col("name"))).alias("dest_name"),
+        F.max(F.when(dest.mask(), F.col("location_id"))).alias("dest_location"),
         *book_measures(dest.mask(), "dest_"),
     )
+    # The directory holds one row per location, so each name side has at most two rows.
+    names = named_locations(directory.where(in_markets))
+    for side in ("origin", "dest"):
+        side_names = names.select(
+            F.col("location_id").alias(f"{side}_location"), F.col("name").alias(f"{side}_name")
+        )
+        slices = slices.join(F.broadcast(side_names), f"{side}_location")
     both = slices.where((F.col("origin_order_count") > 0) & (F.col("dest_order_count") > 0))
     items = bounded_broadcast(named_items(catalog, *REPORT_CATALOG_COLUMNS))
     return both.join(items, "type_id").select(
@@ -249,4 +256,8 @@ def regional_tier_summary(
         bounded_broadcast(in_region.select("location_id", "name")), "location_id"
     )
     # A location has one name, so grouping by it as well keeps one row per (item, location).
-    return orders.groupBy("type_id", "location_id", "name").agg(*book_measures()).select("type_id", "location_id", "name", "volume", "price_min", "price_max", "order_count")
+    return (
+        orders.groupBy("type_id", "location_id", "name")
+        .agg(*book_measures())
+        .select("type_id", "location_id", "name", "volume", "price_min", "price_max", "order_count")
+    )
