@@ -70,5 +70,9 @@ def table_freshness(feeds: Sequence[FeedAge], as_of: _dt.datetime | Column | Non
 
 
 def latest_run(run_log: DataFrame) -> DataFrame:
-    """The run with the highest id and its time (not the latest time); empty for an empty log."""
-    return run_log.orderBy(F.col("id").desc()).limit(1).select("id", "time")
+    """The run with the highest id and its time (not the latest time); empty for an empty log.
+
+    Should the highest id occur twice, its latest time is reported.  Spark runs
+    this as a top-1 per partition and one final pick, never a full sort.
+    """
+    return run_log.orderBy(F.col("id").desc(), F.col("time").desc_nulls_last()).limit(1).select("id", "time")
