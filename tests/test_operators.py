@@ -132,3 +132,19 @@ def test_freshness_limit_is_strict(spark):
     assert {r["feed"]: r["stale"] for r in past}["orders"] is False
     later = freshness.table_freshness(feeds, t0 + dt.timedelta(seconds=301)).collect()
     assert {r["feed"]: r["stale"] for r in later}["orders"] is True
+
+
+def test_query_scan_pushes_the_filter_into_the_scan(spark, sf001):
+    from tradelane.sources.tables import query_scan
+
+    df = query_scan(
+        spark,
+        sf001,
+        "SELECT DISTINCT location_id FROM market_feed WHERE feed = 'structure'",
+        ("market_feed",),
+    )
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,structure)]" in plan
+    assert df.count() == spark.read.parquet(f"{sf001}/market_feed.parquet").where("feed = 'structure'").select(
+        "location_id"
+    ).distinct().count()

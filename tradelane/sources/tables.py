@@ -46,3 +46,14 @@ class Feeds:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def query_scan(spark: SparkSession, root: str, sql: str, tables: tuple[str, ...] = FEED_TABLES) -> DataFrame:
+    """Run a SQL query over the landed tables, each visible as a view under its own name.
+
+    The views are lazy scans, so the query's projection, filters and ``DISTINCT``
+    reach the Parquet readers exactly as a DataFrame plan's would.
+    """
+    for name in tables:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return spark.sql(sql)
