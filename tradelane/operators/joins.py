@@ -1,11 +1,18 @@
 """Joining facts to dimensions.
 
 Dimensions here (item catalog, location directory, geography) are reference
-lists that stay roughly fixed while the order feeds grow.  Broadcasting one
-saves shuffling the fact side, but only a side of proven size may be
-broadcast: :func:`bounded_broadcast` counts at most ``max_rows + 1`` rows of
-the dimension and falls back to a shuffled join (which AQE may still turn
-into a broadcast from measured sizes) when the bound does not hold.
+lists that stay roughly fixed while the order feeds grow.
+
+Where the fact side is already aggregated by the join key, plans join
+plainly: the aggregate is hash partitioned on the key, so a shuffle join moves
+only the dimension, and Spark switches to a broadcast by itself when the
+dimension's estimated or (with AQE) measured size is under its threshold.
+
+Where the fact side is large and not aggregated (filtering a whole order book
+by a list of items or locations), shuffling it would cost far more than the
+join, so the dimension is broadcast, but only once its size is proven:
+:func:`bounded_broadcast` counts at most ``max_rows + 1`` rows and falls back
+to a shuffled join when the bound does not hold.
 """
 
 from __future__ import annotations

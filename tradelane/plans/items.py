@@ -12,7 +12,6 @@ from tradelane.functions.columns import (
     attribute_level,
 )
 from tradelane.operators.dedup import first_per_key
-from tradelane.operators.joins import bounded_broadcast
 
 ITEM_TYPE_COLUMNS = (
     "type_id",
@@ -81,8 +80,8 @@ def item_catalog(types: DataFrame, groups: DataFrame, categories: DataFrame) ->
     )
     c = categories.select("category_id", F.col("name").alias("cat_name"))
     return (
-        types.join(bounded_broadcast(g), "group_id", "left")
-        .join(bounded_broadcast(c), "category_id", "left")
+        types.join(g, "group_id", "left")
+        .join(c, "category_id", "left")
         .select(
             "type_id",
             F.col("name").alias("type_name"),

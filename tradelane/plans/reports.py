@@ -83,7 +83,8 @@ def book_summary(snapshot: DataFrame, catalog: DataFrame, directory: DataFrame)
     """Per side, item and location: volume, price range and order count.
 
     Orders are aggregated first; the (much smaller) aggregate then meets the
-    catalog and the directory, both broadcast behind a size check.  Keys are the
+    catalog and the directory, with the join strategy left to Spark's size
+    estimates and adaptive execution.  Keys are the
     grouping keys, so dropping unnamed items and locations after aggregating
     drops exactly the rows an earlier join would have dropped.
     """
@@ -93,8 +94,8 @@ def book_summary(snapshot: DataFrame, catalog: DataFrame, directory: DataFrame)
         .agg(*book_measures())
     )
     return (
-        measures.join(bounded_broadcast(named_items(catalog, "type_name", "cat_name")), "type_id")
-        .join(bounded_broadcast(named_locations(directory)), "location_id")
+        measures.join(named_items(catalog, "type_name", "cat_name"), "type_id")
+        .join(named_locations(directory), "location_id")
         .select(*BOOK_COLUMNS)
     )
 
@@ -143,7 +144,9 @@ def paired_slices(
         )
         slices = slices.join(F.broadcast(side_names), f"{side}_location")
     both = slices.where((F.col("origin_order_count") > 0) & (F.col("dest_order_count") > 0))
-    items = bounded_broadcast(named_items(catalog, *REPORT_CATALOG_COLUMNS))
+    # The slices are already hash partitioned by type_id, so a shuffle join moves
+    # only the catalog; Spark broadcasts it instead when its size allows.
+    items = named_items(catalog, *REPORT_CATALOG_COLUMNS)
     return both.join(items, "type_id").select(
         "type_id",
         *REPORT_CATALOG_COLUMNS,
@@ -218,7 +221,7 @@ def type_bid_summary(snapshot: DataFrame, catalog: DataFrame, directory: DataFra
         bounded_broadcast(named_locations(directory).select("location_id")), "location_id", "left_semi"
     )
     per_type = bids.groupBy("type_id").agg(*book_measures())
-    return per_type.join(bounded_broadcast(named_items(catalog, "type_name", "cat_name")), "type_id").select(
+    return per_type.join(named_items(catalog, "type_name", "cat_name"), "type_id").select(
         "type_id", "type_name", "cat_name", "volume", "price_min", "price_max", "order_count"
     )
 
@@ -227,7 +230,7 @@ def located_directory(directory: DataFrame, geography: DataFrame) -> DataFrame:
     """Directory rows with the region of their solar system."""
     systems = geography.select("system_id", "region_id")
     return directory.withColumn("system_key", resolve_system("system_id", "solar_system_id")).join(
-        bounded_broadcast(systems), F.col("system_key") == systems["system_id"]
+        systems, F.col("system_key") == systems["system_id"]
     ).select(directory["location_id"], directory["name"], systems["region_id"])
 
 
