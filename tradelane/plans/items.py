@@ -71,9 +71,10 @@ def item_categories(categories_feed: DataFrame) -> DataFrame:
 def item_catalog(types: DataFrame, groups: DataFrame, categories: DataFrame) -> DataFrame:
     """Types left-joined to their group and the group's category.
 
-    Groups and categories are reference lists, joined by broadcast behind a size
-    check.  A type with an unknown group, or a group with an unknown category,
-    keeps its row with nulls; null keys never match.
+    Groups and categories are short reference lists: Spark broadcasts them when
+    their estimated size is under its threshold and shuffles otherwise.  A type
+    with an unknown group, or a group with an unknown category, keeps its row
+    with nulls; null keys never match.
     """
     g = groups.select(
         "group_id", F.col("name").alias("group_name"), "category_id"
