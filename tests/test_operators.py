@@ -148,3 +148,29 @@ def test_query_scan_pushes_the_filter_into_the_scan(spark, sf001):
     assert df.count() == spark.read.parquet(f"{sf001}/market_feed.parquet").where("feed = 'structure'").select(
         "location_id"
     ).distinct().count()
+
+
+def test_replace_audited_counts_the_written_rows(spark, stored, batch, tmp_path):
+    from tradelane.sources.store import TableStore
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    first = store.replace_audited("t", stored)
+    assert (first["rows_before"], first["rows_after"], first["rows_added"]) == (0, 2, 0 + 2)
+    second = store.replace_audited("t", insert_new(store.read("t"), batch, ["k", "j"]))
+    assert (second["rows_before"], second["rows_after"], second["rows_added"]) == (2, 3, 1)
+    assert store.read("t").count() == 3
+
+
+def test_time_text_helpers(spark):
+    t = dt.datetime(2026, 10, 7, 4, 44, 49, 123456)
+    df = spark.createDataFrame([(t, t + dt.timedelta(hours=49, minutes=3, seconds=7))], "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(
+        C.offset_text("a").alias("text"),
+        C.elapsed_parts("a", "b").alias("age"),
+        C.elapsed_seconds("a", "b").alias("secs"),
+    ).first()
+    assert row["text"] == "2026-10-07 04:44:49.123456Z"
+    assert (row["age"]["hours"], row["age"]["minutes"], row["age"]["seconds"]) == (49, 3, 7)
+    assert row["secs"] == 49 * 3600 + 3 * 60 + 7
+    back = spark.createDataFrame([(row["text"],)], "s string").select(C.offset_timestamp("s").alias("t")).first()
+    assert back["t"].replace(tzinfo=None) == t

@@ -10,6 +10,8 @@ one-row decisions (the publish gate) and the store's commit pointer.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelane.plans import contracts as contract_plans
@@ -45,6 +47,9 @@ from tradelane.streaming.sources import feed_stream
 from tradelane.sources.tsv import read_tsv_table, write_tsv_table
 
 
+log = logging.getLogger("tradelane")
+
+
 def fresh_store(spark: SparkSession, label: str) -> TableStore:
     """An empty table store for one run, under the shared checkpoint folder."""
     return TableStore(spark, run_folder(spark, label))
@@ -204,7 +209,8 @@ def public_contracts_upsert(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = fresh_store(spark, "contracts")
     stored = store.read("contracts", CONTRACT_SCHEMA)
-    store.replace("contracts", contract_plans.public_contracts(stored, feeds.contract_feed))
+    contracts_now = contract_plans.public_contracts(stored, feeds.contract_feed)
+    log.info("load %s", store.replace_audited("contracts", contracts_now, CONTRACT_SCHEMA))
     return store.read("contracts", CONTRACT_SCHEMA)
 
 
@@ -213,9 +219,8 @@ def contract_items_load(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = fresh_store(spark, "contract_items")
     stored = store.read("contract_items", CONTRACT_ITEM_SCHEMA)
-    store.replace(
-        "contract_items", contract_plans.contract_items(stored, feeds.contract_feed, feeds.contract_lines)
-    )
+    items_now = contract_plans.contract_items(stored, feeds.contract_feed, feeds.contract_lines)
+    log.info("load %s", store.replace_audited("contract_items", items_now, CONTRACT_ITEM_SCHEMA))
     return store.read("contract_items", CONTRACT_ITEM_SCHEMA)
 
 
@@ -240,7 +245,7 @@ def unloaded_contracts(spark: SparkSession, root: str) -> DataFrame:
 def order_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Replace the market orders table with the current book and return it."""
     store = fresh_store(spark, "market_orders")
-    store.replace("market_orders", snapshot_of(Feeds(spark, root)))
+    log.info("load %s", store.replace_audited("market_orders", snapshot_of(Feeds(spark, root))))
     return store.read("market_orders")
 
 

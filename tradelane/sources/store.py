@@ -17,7 +17,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,20 @@ class TableStore:
         self._commit(table, version, path, fmt)
         return path
 
+    def replace_audited(self, table: str, df: DataFrame, schema: T.StructType | None = None, **kwargs) -> dict:
+        """Replace a table and report its row counts before and after the load.
+
+        The new state is counted while it is written (``DataFrame.observe``), so
+        the audit costs no second pass over the data; the previous version is
+        counted from its files.
+        """
+        previous = self.read(table, schema)
+        before = previous.count() if previous is not None else 0
+        observation = Observation(f"{table}_rows")
+        self.replace(table, df.observe(observation, F.count(F.lit(1)).alias("rows")), **kwargs)
+        after = observation.get["rows"]
+        return {"table": table, "rows_before": before, "rows_after": after, "rows_added": after - before}
+
     def read(
         self,
         table: str,
