@@ -52,9 +52,19 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
 
 def _outer(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Full outer join on the key, null-safe; each side is flagged so presence is known."""
     s = stored.withColumn(_IN_STORED, F.lit(True)).alias("s")
     b = batch.withColumn(_IN_BATCH, F.lit(True)).alias("b")
-    return s.join(b, on=list(keys), how="full_outer")
+    cond = None
+    for k in keys:
+        c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
+        cond = c if cond is None else cond & c
+    return s.join(b, cond, "full_outer")
+
+
+def _key(c: str) -> Column:
+    """A key column of an outer-joined pair: the stored side's when present, else the batch's."""
+    return F.when(F.col(f"s.{_IN_STORED}"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
 
 
 def upsert_touch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], touch: str) -> DataFrame:
@@ -67,7 +77,7 @@ def upsert_touch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], touch
     out = []
     for c in stored.columns:
         if c in keys:
-            out.append(F.col(c))
+            out.append(_key(c))
         elif c == touch:
             out.append(F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c))
         else:
@@ -85,7 +95,7 @@ def upsert_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str], col
     out = []
     for c in stored.columns:
         if c in keys:
-            out.append(F.col(c))
+            out.append(_key(c))
         elif c in listed:
             out.append(F.when(F.col(f"b.{_IN_BATCH}"), F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
         else:
@@ -121,7 +131,7 @@ def merge_first_seen(
     out = []
     for c in stored.columns:
         if c in keys:
-            out.append(F.col(c))
+            out.append(_key(c))
         elif c == touch:
             out.append(F.greatest(F.col(f"s.{c}"), F.col(f"b.{c}")).alias(c))
         else:
