@@ -22,9 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be broadcast.  A catalog or directory row
-# is well under 1 KB, so this stays far below executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a dimension may hold and still be broadcast.  The sides broadcast this
+# way are key lists and id/name pairs of well under 100 bytes a row, so the
+# bound keeps a broadcast below about 100 MB of executor memory.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

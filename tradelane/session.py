@@ -16,11 +16,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every session of the engine should carry.  AQE re-plans joins and
-# partition counts from measured shuffle sizes; the session zone is pinned so
-# zone-aware timestamps never shift between machines.
+# partition counts from measured shuffle sizes, splits skewed join partitions
+# and aims for shuffle partitions of about 128 MB, which fit executor memory
+# without spilling; the session zone is pinned so zone-aware timestamps never
+# shift between machines.
 ENGINE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
