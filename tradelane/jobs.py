@@ -259,9 +259,13 @@ def own_orders_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every order's lifecycle into the lifecycle table and return it."""
     store = fresh_store(spark, "order_lifecycle")
-    stored = store.read("order_lifecycle", LIFECYCLE_SCHEMA)
     batch = orders.order_lifecycle(Feeds(spark, root).market_feed)
-    store.replace("order_lifecycle", orders.merge_lifecycles(stored, batch))
+    if store.current("order_lifecycle") is None:
+        # First load: nothing to merge with, so skip the second aggregation.
+        store.replace("order_lifecycle", batch)
+    else:
+        stored = store.read("order_lifecycle", LIFECYCLE_SCHEMA)
+        store.replace("order_lifecycle", orders.merge_lifecycles(stored, batch))
     return store.read("order_lifecycle", LIFECYCLE_SCHEMA)
 
 
