@@ -161,6 +161,24 @@ def test_replace_audited_counts_the_written_rows(spark, stored, batch, tmp_path)
     assert store.read("t").count() == 3
 
 
+def test_fresh_store_tracks_its_own_commits(spark, stored, batch, tmp_path):
+    from tradelane.sources.store import TableStore
+
+    fresh = TableStore(spark, str(tmp_path / "fresh"), fresh=True)
+    assert fresh.current("t") is None
+    assert fresh.read("t", stored.schema).count() == 0
+    assert fresh.read_appended("log", stored.schema).count() == 0
+    fresh.replace("t", stored)
+    fresh.replace("t", insert_new(fresh.read("t"), batch, ["k", "j"]))
+    fresh.append("log", batch)
+    assert fresh.read("t").count() == 3
+    assert fresh.read_appended("log", stored.schema).count() == batch.count()
+    # The commit log is still written, so a store opened later on the folder sees the same version.
+    reopened = TableStore(spark, str(tmp_path / "fresh"))
+    assert reopened.current("t") == fresh.current("t")
+    assert reopened.read("t").exceptAll(fresh.read("t")).count() == 0
+
+
 def test_time_text_helpers(spark):
     t = dt.datetime(2026, 10, 7, 4, 44, 49, 123456)
     df = spark.createDataFrame([(t, t + dt.timedelta(hours=49, minutes=3, seconds=7))], "a timestamp_ntz, b timestamp_ntz")

@@ -52,7 +52,7 @@ log = logging.getLogger("tradelane")
 
 def fresh_store(spark: SparkSession, label: str) -> TableStore:
     """An empty table store for one run, under the shared checkpoint folder."""
-    return TableStore(spark, run_folder(spark, label))
+    return TableStore(spark, run_folder(spark, label), fresh=True)
 
 
 def catalog_of(feeds: Feeds) -> DataFrame:
@@ -183,7 +183,7 @@ def wallet_ledger_stream(spark: SparkSession, root: str, files_per_trigger: int
     same stream again with that folder resumes where it stopped.
     """
     folder = run_folder(spark, "wallet_ledger_stream")
-    store = TableStore(spark, f"{folder}/tables")
+    store = TableStore(spark, f"{folder}/tables", fresh=True)
     path = table_path(root, "wallet_feed")
     polls = feed_stream(spark, path, spark.read.parquet(path).schema, files_per_trigger)
     ledger_stream.stream_ledger(polls, store, f"{folder}/checkpoint").awaitTermination()
@@ -227,7 +227,7 @@ def contract_items_load(spark: SparkSession, root: str) -> DataFrame:
 def contracts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = 1) -> DataFrame:
     """Run the contracts stream over every landed contract poll and return the contracts table."""
     folder = run_folder(spark, "contracts_stream")
-    store = TableStore(spark, f"{folder}/tables")
+    store = TableStore(spark, f"{folder}/tables", fresh=True)
     path = table_path(root, "contract_feed")
     polls = feed_stream(spark, path, spark.read.parquet(path).schema, files_per_trigger)
     contract_stream.stream_contracts(polls, store, f"{folder}/checkpoint").awaitTermination()

@@ -9,6 +9,11 @@ versions are left in place; retiring them is an operator's choice.
 Appends (ledgers, insert-if-new tables) add files to a table's ``append`` folder;
 an append that is retried after a failure is made harmless by the anti join
 that chose its rows (see :mod:`tradelane.operators.merges`).
+
+A store opened on a folder that the same run has just named (``fresh=True``)
+has no other writer, so it keeps its own commits in memory: it never probes
+for a commit log that cannot exist yet, and it knows a table's current version
+without reading the log back.
 """
 
 from __future__ import annotations
@@ -34,9 +39,13 @@ COMMIT_SCHEMA = T.StructType(
 class TableStore:
     """A folder of versioned tables with a commit log."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fresh = fresh
+        # Commits and appends made through this object (authoritative when fresh).
+        self._committed: dict[str, tuple[str, str]] = {}
+        self._appended: set[str] = set()
 
     @property
     def _log(self) -> str:
@@ -49,9 +58,12 @@ class TableStore:
     def _commit(self, table: str, version: str, path: str, fmt: str) -> None:
         entry = self.spark.createDataFrame([(table, version, path, fmt)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
+        self._committed[table] = (path, fmt)
 
     def current(self, table: str) -> tuple[str, str] | None:
         """Path and format of the table's current version, or None if never written."""
+        if self.fresh:
+            return self._committed.get(table)
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
             row = (
@@ -118,9 +130,12 @@ class TableStore:
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to an append-only table (a ledger)."""
         df.write.mode("append").parquet(self.append_path(table))
+        self._appended.add(table)
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All rows appended so far; empty if none."""
+        if self.fresh and table not in self._appended:
+            return self.spark.createDataFrame([], schema)
         try:
             return self.spark.read.schema(schema).parquet(self.append_path(table))
         except AnalysisException:
