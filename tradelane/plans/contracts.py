@@ -13,6 +13,7 @@ from tradelane.functions.columns import (
     utc_timestamp,
 )
 from tradelane.operators.dedup import first_per_key
+from tradelane.operators.joins import bounded_broadcast
 from tradelane.operators.merges import insert_new, upsert_touch
 
 ITEM_EXCHANGE = "item_exchange"
@@ -96,7 +97,9 @@ def public_contracts(stored: DataFrame, contract_feed: DataFrame) -> DataFrame:
 def unloaded_contracts(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """Item-exchange contracts with no loaded line yet, with their region."""
     firsts = first_sightings(contract_feed).where(F.col("type") == ITEM_EXCHANGE)
-    loaded = contract_lines.select("contract_id").where(F.col("contract_id").isNotNull())
+    # One row per loaded contract: the partial distinct on the map side keeps a
+    # contract with a huge number of lines from sending them all to one reducer.
+    loaded = contract_lines.select("contract_id").where(F.col("contract_id").isNotNull()).distinct()
     return firsts.join(loaded, "contract_id", "left_anti").select("contract_id", "region_id")
 
 
@@ -119,8 +122,13 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def line_batch(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """Cleaned lines of item-exchange contracts, one per line key (the earliest fetched)."""
-    exchanges = contract_feed.where(F.col("type") == ITEM_EXCHANGE).select("contract_id")
-    lines = contract_lines.join(exchanges, "contract_id", "left_semi")
+    # A contract is sighted in every poll that lists it; the distinct collapses
+    # the repeats before anything moves.  The id list is broadcast once its size
+    # is proven, so the lines are not shuffled by contract: the dedup below then
+    # shuffles on the whole line key, which spreads even a contract holding a
+    # large share of all lines over many tasks.
+    exchanges = contract_feed.where(F.col("type") == ITEM_EXCHANGE).select("contract_id").distinct()
+    lines = contract_lines.join(bounded_broadcast(exchanges), "contract_id", "left_semi")
     return first_per_key(typed_lines(lines), list(LINE_KEYS), [F.col("last_update").asc()])
 
 

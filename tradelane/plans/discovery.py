@@ -19,7 +19,8 @@ def unknown_item_types(type_payloads: DataFrame, **sources: DataFrame) -> DataFr
     for name, df in sources.items():
         ids = distinct_keys(df, "type_id").withColumn("source", F.lit(name))
         seen = ids if seen is None else seen.unionByName(ids)
-    loaded = type_payloads.select("type_id")
+    # A type is fetched again and again; one row per loaded type keeps the anti join's shuffle small.
+    loaded = type_payloads.select("type_id").distinct()
     return (
         seen.join(loaded, "type_id", "left_anti")
         .groupBy("type_id")
