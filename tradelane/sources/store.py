@@ -84,9 +84,17 @@ class TableStore:
         fmt: str = "parquet",
         options: dict[str, str] | None = None,
     ) -> str:
-        """Write ``df`` as the table's next version and make it current; returns its path."""
+        """Write ``df`` as the table's next version and make it current; returns its path.
+
+        A partitioned write is first rebalanced on the partition columns: each
+        task then writes into few folders rather than every task into every
+        folder, and adaptive execution splits a value holding a large share of
+        the rows into several files of the advisory size instead of one huge one.
+        """
         version = self._new_version()
         path = f"{self.root}/{table}/v={version}"
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
