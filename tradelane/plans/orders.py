@@ -98,22 +98,30 @@ LIFECYCLE_FIRST_FIELDS = (
 def order_lifecycle(market_feed: DataFrame) -> DataFrame:
     """Every order across all book polls: first-seen fields, first and last poll, latest volume.
 
-    One aggregation keyed by ``order_id`` (map-side partial aggregation keeps the
-    shuffle to one partial row per order and task).  The first sighting is the
-    earliest poll, then the lowest (feed_rank, page, pos); the last sighting is
-    the latest poll, then again the lowest (feed_rank, page, pos).
+    The first sighting is the earliest poll, then the lowest (feed_rank, page,
+    pos); the last sighting is the latest poll, then again the lowest
+    (feed_rank, page, pos).  ``n_polls`` counts distinct polls exactly.
+
+    The rows are shuffled once, by ``order_id``.  Both aggregation levels run
+    on that partitioning without another exchange: first per (order, poll),
+    keeping the poll's lowest sighting, then per order over its polls, where a
+    plain row count is the number of distinct polls.  A distinct count would
+    instead shuffle every row by (order, poll) and then again by order; an
+    order appears at most a few times per poll, so grouping by order alone
+    cannot concentrate a large share of the rows.
     """
-    rows = book_feed_rows(market_feed)
-    first_key = F.struct("polled_at", *SIGHTING_ORDER)
-    last_key = F.struct(
-        F.col("polled_at"), *[(-F.col(c)).alias(c) for c in SIGHTING_ORDER]
+    rows = book_feed_rows(market_feed).repartition("order_id")
+    in_poll = F.struct(*SIGHTING_ORDER)
+    per_poll = rows.groupBy("order_id", "polled_at").agg(
+        F.min_by(F.struct(*LIFECYCLE_FIRST_FIELDS), in_poll).alias("first"),
+        F.min_by(F.col("volume_remain"), in_poll).alias("volume_remain"),
     )
-    agg = rows.groupBy("order_id").agg(
-        F.min_by(F.struct(*LIFECYCLE_FIRST_FIELDS), first_key).alias("first"),
-        F.max_by(F.col("volume_remain"), last_key).alias("volume_remain"),
+    agg = per_poll.groupBy("order_id").agg(
+        F.min_by(F.col("first"), F.col("polled_at")).alias("first"),
+        F.max_by(F.col("volume_remain"), F.col("polled_at")).alias("volume_remain"),
         F.min("polled_at").alias("create_date"),
         F.max("polled_at").alias("last_poll"),
-        F.count_distinct("polled_at").alias("n_polls"),
+        F.count(F.lit(1)).alias("n_polls"),
     )
     return agg.select(
         "order_id",
