@@ -76,3 +76,11 @@ def test_projection_reaches_the_scan(spark, sf001):
     plan = plan_text(df)
     assert "ReadSchema: struct<order_id:bigint,feed_rank:int,page:int>" in plan
     assert "PushedFilters: [IsNotNull(feed_rank), EqualTo(feed_rank,0)]" in plan
+
+
+def test_contract_sightings_aggregate_once(spark, sf001):
+    from tradelane.streaming import contracts as contract_stream
+
+    plan = plan_text(contract_stream.sightings_batch(Feeds(spark, sf001).contract_feed))
+    assert plan.count("Exchange") == 1
+    assert "Broadcast" not in plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,15 +75,18 @@ def first_sightings(contract_feed: DataFrame) -> DataFrame:
     return agg.select("contract_id", "first.*", "last_update")
 
 
-def typed_contracts(rows: DataFrame) -> DataFrame:
-    """Contract rows with parsed dates and a boolean corporation flag."""
+def typed_contracts(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Contract rows with parsed dates and a boolean corporation flag.
+
+    ``keep`` names further columns of ``rows`` to carry after the table's own.
+    """
     return rows.withColumns(
         {
             "for_corporation": numeric_flag("for_corporation"),
             "date_issued": utc_timestamp("date_issued"),
             "date_expired": utc_timestamp("date_expired"),
         }
-    ).select(*CONTRACT_COLUMNS)
+    ).select(*CONTRACT_COLUMNS, *keep)
 
 
 def contract_batch(contract_feed: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def sightings_batch(polls: DataFrame) -> DataFrame:
         F.max("polled_at").alias("last_update"),
     )
     rows = agg.select("contract_id", "first.*", F.col("last_update").cast("timestamp_ntz"))
-    return typed_contracts(rows).join(rows.select("contract_id", SEEN), "contract_id")
+    return typed_contracts(rows, keep=[SEEN])
 
 
 def merge_polls(store: TableStore, polls: DataFrame, table: str = CONTRACTS_TABLE) -> None:
