@@ -6,7 +6,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,7 +50,9 @@ def table_freshness(feeds: Sequence[FeedAge], as_of: _dt.datetime | Column | Non
     """
     loads = newest_loads(feeds)
     if as_of is None:
-        at = loads.agg(F.max("newest")).scalar()
+        # ``loads`` holds one row per feed, so a window over all of it is a few
+        # rows in one task; a scalar subquery would scan every feed a second time.
+        at = F.max("newest").over(Window.partitionBy())
     elif isinstance(as_of, Column):
         at = as_of
     else:
