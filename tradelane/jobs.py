@@ -6,6 +6,11 @@ Each job takes ``(spark, root)`` where ``root`` holds the landed tables
 cluster's shared checkpoint folder and return what they wrote, read back; the
 others return their result lazily.  Nothing is collected to the driver except
 one-row decisions (the publish gate) and the store's commit pointer.
+
+Keyed writes compare keys plainly where the landed tables never hold a null
+key (item type, location, system, transaction and side, contract), so a batch
+keeps the partitioning its dedup gave it; contract line keys, whose item id
+may be null, are compared null-safely.
 """
 
 from __future__ import annotations
@@ -75,7 +80,7 @@ def item_type_sync(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = fresh_store(spark, "item_types")
     stored = store.read("item_types", ITEM_TYPE_SCHEMA)
-    store.replace("item_types", insert_new(stored, items.item_types(feeds.type_payloads), ["type_id"]))
+    store.replace("item_types", insert_new(stored, items.item_types(feeds.type_payloads), ["type_id"], null_safe=False))
     return store.read("item_types")
 
 
@@ -107,7 +112,7 @@ def geography_build(spark: SparkSession, root: str) -> DataFrame:
     if publish_if_clean(failures):
         store = fresh_store(spark, "geography")
         stored = store.read("geography", GEOGRAPHY_SCHEMA)
-        store.replace("geography", insert_new(stored, rows, ["system_id"]))
+        store.replace("geography", insert_new(stored, rows, ["system_id"], null_safe=False))
     return rows
 
 
@@ -116,7 +121,7 @@ def location_directory(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = fresh_store(spark, "locations")
     stored = store.read("locations", LOCATION_SCHEMA)
-    store.replace("locations", replace_by_key(stored, directory_of(feeds), ["location_id"]))
+    store.replace("locations", replace_by_key(stored, directory_of(feeds), ["location_id"], null_safe=False))
     return store.read("locations", LOCATION_SCHEMA)
 
 
@@ -172,7 +177,8 @@ def wallet_ledger(spark: SparkSession, root: str) -> DataFrame:
     feeds = Feeds(spark, root)
     store = fresh_store(spark, "ledger")
     stored = store.read_appended("wallet_ledger", LEDGER_SCHEMA)
-    store.append("wallet_ledger", new_rows(stored, wallet.ledger_batch(feeds.wallet_feed), list(wallet.LEDGER_KEYS)))
+    batch = wallet.ledger_batch(feeds.wallet_feed)
+    store.append("wallet_ledger", new_rows(stored, batch, list(wallet.LEDGER_KEYS), null_safe=False))
     return store.read_appended("wallet_ledger", LEDGER_SCHEMA)
 
 

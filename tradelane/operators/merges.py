@@ -6,8 +6,13 @@ state as a DataFrame; the caller writes it as a new version (see
 the key; nothing is collected.  A batch must already hold one row per key
 (use :func:`tradelane.operators.dedup.first_per_key`).
 
-Key comparisons are null-safe, so a key with a null part matches the same key
-and replaying a batch never adds a row twice.
+Key comparisons are null-safe by default, so a key with a null part matches
+the same key and replaying a batch never adds a row twice.  Spark runs a
+null-safe equi-join on rewritten keys (``coalesce(k, default)``, ``isnull(k)``),
+so a side already hash partitioned on its key is shuffled again.  Where every
+key column is never null, pass ``null_safe=False``: the join then uses the key
+as it is and keeps a batch's existing partitioning (the batches here come out of
+a dedup or an aggregation on that very key), leaving only the stored side to move.
 """
 
 from __future__ import annotations
@@ -26,38 +31,44 @@ def _key_frame(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)])
 
 
-def _anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``left`` whose key (compared null-safely) is absent from ``right``."""
+def _same(a: Column, b: Column, null_safe: bool) -> Column:
+    return a.eqNullSafe(b) if null_safe else a == b
+
+
+def _anti(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Rows of ``left`` whose key is absent from ``right``."""
+    if not null_safe:
+        return left.join(right.select(*keys), list(keys), "left_anti")
     rk = _key_frame(right, keys)
     cond = None
     for i, k in enumerate(keys):
-        c = left[k].eqNullSafe(rk[f"__key_{i}"])
+        c = _same(left[k], rk[f"__key_{i}"], null_safe)
         cond = c if cond is None else cond & c
     return left.join(rk, cond, "left_anti")
 
 
-def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Batch rows whose key is not stored yet."""
-    return _anti(batch, stored, keys)
+    return _anti(batch, stored, keys, null_safe)
 
 
-def insert_new(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_new(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Add unseen keys; stored rows always win."""
-    return stored.unionByName(new_rows(stored, batch, keys).select(*stored.columns))
+    return stored.unionByName(new_rows(stored, batch, keys, null_safe).select(*stored.columns))
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
     """Batch rows replace whole stored rows with the same key; other stored rows stay."""
-    return batch.select(*stored.columns).unionByName(_anti(stored, batch, keys))
+    return batch.select(*stored.columns).unionByName(_anti(stored, batch, keys, null_safe))
 
 
-def _outer(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join on the key, null-safe; each side is flagged so presence is known."""
+def _outer(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
+    """Full outer join on the key; each side is flagged so presence is known."""
     s = stored.withColumn(_IN_STORED, F.lit(True)).alias("s")
     b = batch.withColumn(_IN_BATCH, F.lit(True)).alias("b")
     cond = None
     for k in keys:
-        c = F.col(f"s.{k}").eqNullSafe(F.col(f"b.{k}"))
+        c = _same(F.col(f"s.{k}"), F.col(f"b.{k}"), null_safe)
         cond = c if cond is None else cond & c
     return s.join(b, cond, "full_outer")
 
@@ -67,13 +78,15 @@ def _key(c: str) -> Column:
     return F.when(F.col(f"s.{_IN_STORED}"), F.col(f"s.{c}")).otherwise(F.col(f"b.{c}")).alias(c)
 
 
-def upsert_touch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], touch: str) -> DataFrame:
+def upsert_touch(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], touch: str, null_safe: bool = True
+) -> DataFrame:
     """Insert unseen keys; on a match change only ``touch``, and only forward in time.
 
     Every other column keeps its stored value even if the batch holds a new one.
     Taking the greater ``touch`` makes replaying an older batch harmless.
     """
-    j = _outer(stored, batch, keys)
+    j = _outer(stored, batch, keys, null_safe)
     out = []
     for c in stored.columns:
         if c in keys:
@@ -85,12 +98,14 @@ def upsert_touch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], touch
     return j.select(*out)
 
 
-def upsert_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def upsert_columns(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], columns: Sequence[str], null_safe: bool = True
+) -> DataFrame:
     """On a match overwrite only ``columns`` (with the batch value, even a null); insert unseen keys.
 
     Presence flags decide, not ``coalesce``, so an incoming null does overwrite.
     """
-    j = _outer(stored, batch, keys)
+    j = _outer(stored, batch, keys, null_safe)
     listed = set(columns)
     out = []
     for c in stored.columns:
@@ -117,6 +132,7 @@ def merge_first_seen(
     keys: Sequence[str],
     seen: str,
     touch: str,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Keep, per key, the fields of the earliest sighting and the latest ``touch``.
 
@@ -125,7 +141,7 @@ def merge_first_seen(
     ``touch`` is the greater of the two, so merging batches in any order, or the
     same batch twice, ends in the same state.
     """
-    j = _outer(stored, batch, keys)
+    j = _outer(stored, batch, keys, null_safe)
     s_seen, b_seen = F.col(f"s.{seen}"), F.col(f"b.{seen}")
     take_batch = s_seen.isNull() | (b_seen.isNotNull() & (b_seen < s_seen))
     out = []

@@ -96,7 +96,7 @@ def contract_batch(contract_feed: DataFrame) -> DataFrame:
 
 def public_contracts(stored: DataFrame, contract_feed: DataFrame) -> DataFrame:
     """The contracts table after a batch: new keys inserted, known keys only touched."""
-    return upsert_touch(stored, contract_batch(contract_feed), ["contract_id"], "last_update")
+    return upsert_touch(stored, contract_batch(contract_feed), ["contract_id"], "last_update", null_safe=False)
 
 
 def unloaded_contracts(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:

@@ -80,4 +80,4 @@ def roster_changes(rosters: DataFrame) -> DataFrame:
 
 def refresh_profiles(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Refresh the listed profile columns of stored corporations and insert new ones."""
-    return upsert_columns(stored, batch, ["corporation_id"], REFRESHED_PROFILE_COLUMNS)
+    return upsert_columns(stored, batch, ["corporation_id"], REFRESHED_PROFILE_COLUMNS, null_safe=False)

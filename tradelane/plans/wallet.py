@@ -52,7 +52,7 @@ def ledger_batch(wallet_rows: DataFrame) -> DataFrame:
 
 def wallet_ledger(stored: DataFrame, wallet_rows: DataFrame) -> DataFrame:
     """The ledger after loading ``wallet_rows``: unseen keys are appended, stored rows stay."""
-    return insert_new(stored, ledger_batch(wallet_rows), list(LEDGER_KEYS))
+    return insert_new(stored, ledger_batch(wallet_rows), list(LEDGER_KEYS), null_safe=False)
 
 
 def ledger_load_audit(wallet_rows: DataFrame) -> DataFrame:

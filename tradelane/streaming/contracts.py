@@ -52,7 +52,7 @@ def merge_polls(store: TableStore, polls: DataFrame, table: str = CONTRACTS_TABL
     """Merge a batch of polls into the stored state and make the result current."""
     stored = store.read(table, STATE_SCHEMA)
     batch = sightings_batch(polls).select(*STATE_SCHEMA.fieldNames())
-    store.replace(table, merge_first_seen(stored, batch, ["contract_id"], SEEN, "last_update"))
+    store.replace(table, merge_first_seen(stored, batch, ["contract_id"], SEEN, "last_update", null_safe=False))
 
 
 def stream_contracts(

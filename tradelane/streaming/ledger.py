@@ -37,7 +37,7 @@ def append_unseen(store: TableStore, polls: DataFrame, table: str = LEDGER_TABLE
         if lo is None:
             return
         stored = store.read_appended(table, LEDGER_SCHEMA).where(F.col("transaction_id").between(lo, hi))
-        store.append(table, new_rows(stored, batch, list(LEDGER_KEYS)))
+        store.append(table, new_rows(stored, batch, list(LEDGER_KEYS), null_safe=False))
     finally:
         batch.unpersist()
 
