@@ -84,3 +84,30 @@ def test_contract_sightings_aggregate_once(spark, sf001):
     plan = plan_text(contract_stream.sightings_batch(Feeds(spark, sf001).contract_feed))
     assert plan.count("Exchange") == 1
     assert "Broadcast" not in plan
+
+
+def test_jobs_run_without_python_rows_or_pairings(spark, sf001):
+    """No Python evaluation and no Cartesian product in the book, reports and loads."""
+    from tradelane import jobs
+    from tradelane.plans import reports, wallet
+    from tradelane.plans.contracts import contract_batch
+
+    feeds = Feeds(spark, sf001)
+    snapshot, catalog, directory = jobs.snapshot_of(feeds), jobs.catalog_of(feeds), jobs.directory_of(feeds)
+    frames = [
+        reports.book_summary(snapshot, catalog, directory),
+        reports.export_ask_to_bid(snapshot, catalog, directory),
+        reports.export_ask_to_ask(snapshot, catalog, directory),
+        reports.import_bid_to_ask(snapshot, catalog, directory),
+        reports.import_ask_to_ask(snapshot, catalog, directory),
+        reports.type_bid_summary(snapshot, catalog, directory),
+        orders.order_lifecycle(feeds.market_feed),
+        contract_batch(feeds.contract_feed),
+        contracts.line_batch(feeds.contract_feed, feeds.contract_lines),
+        wallet.ledger_batch(feeds.wallet_feed),
+        history.decode_history(feeds.price_history)[0],
+    ]
+    for df in frames:
+        plan = plan_text(df)
+        for operator in ("EvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct", "NestedLoopJoin"):
+            assert operator not in plan, (operator, plan)
