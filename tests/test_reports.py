@@ -112,3 +112,19 @@ def test_book_summary_sums_missing_volume_to_zero(book):
 def test_no_cartesian_product_in_reports(book):
     plan = reports.import_ask_to_ask(*book)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_hauling_reports_share_one_aggregation(spark, sf001):
+    from tradelane import jobs
+    from tradelane.sources.tables import Feeds
+
+    feeds = Feeds(spark, sf001)
+    snapshot, catalog, directory = jobs.snapshot_of(feeds), jobs.catalog_of(feeds), jobs.directory_of(feeds)
+    measures = reports.slice_measures(snapshot, reports.hauling_slices())
+    shared = reports.hauling_reports(measures, catalog, directory)
+    for name in reports.HAULING_REPORTS:
+        alone = getattr(reports, name)(snapshot, catalog, directory)
+        assert shared[name].columns == alone.columns
+        assert shared[name].collect() == alone.collect()
+    summary = {r["report"]: r["rows"] for r in jobs.hauling_reports(spark, sf001).collect()}
+    assert summary == {name: shared[name].count() for name in reports.HAULING_REPORTS}

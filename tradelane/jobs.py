@@ -370,6 +370,26 @@ def import_ask_to_ask(spark: SparkSession, root: str) -> DataFrame:
     return _published_report(spark, "import_ask_to_ask", report, "net_margin")
 
 
+def hauling_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write all four hauling reports from one aggregation of the book; one row per report written.
+
+    The hub's and the outpost's orders are aggregated once into per-item slice
+    measures, and the catalog and the directory are built once.  All three are
+    written to the run's store, so each report starts from those tables: the
+    book is not aggregated four times, and a lost executor re-reads a written
+    table instead of recomputing its lineage.  Each report is written as its
+    own table; the rows written are counted while writing.
+    """
+    feeds = Feeds(spark, root)
+    store = fresh_store(spark, "hauling_reports")
+    store.replace("market_slices", reports.slice_measures(snapshot_of(feeds), reports.hauling_slices()))
+    store.replace("item_catalog", catalog_of(feeds))
+    store.replace("locations", directory_of(feeds))
+    built = reports.hauling_reports(store.read("market_slices"), store.read("item_catalog"), store.read("locations"))
+    written = [(name, store.replace_audited(name, report)["rows_after"]) for name, report in built.items()]
+    return spark.createDataFrame(written, "report string, rows long")
+
+
 def profitable_imports(spark: SparkSession, root: str) -> DataFrame:
     """Items worth buying at the hub and shipping to the outpost, best net margin first."""
     return reports.profitable_imports(_report(spark, root, reports.import_ask_to_ask))

@@ -11,6 +11,7 @@ hub, a third of all orders) from concentrating raw rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -115,39 +116,60 @@ class Slice:
     location_id: int
     is_buy_order: bool
 
+    @property
+    def label(self) -> str:
+        """Column prefix of this slice's measures, e.g. ``ask_60008123``."""
+        return f"{'bid' if self.is_buy_order else 'ask'}_{self.location_id}"
+
     def mask(self) -> Column:
         return (F.col("location_id") == F.lit(self.location_id)) & (
             F.col("is_buy_order") == F.lit(self.is_buy_order)
         )
 
 
-def paired_slices(
-    snapshot: DataFrame, catalog: DataFrame, directory: DataFrame, origin: Slice, dest: Slice
+MEASURES = ("volume", "price_min", "price_max", "order_count")
+
+
+def slice_measures(snapshot: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+    """One row per item with orders in any of ``slices``: each slice's location and measures.
+
+    Columns are ``<label>_location`` and ``<label>_<measure>`` for each slice.
+    Measures only (fixed-width buffers), so the aggregation is hash based with a
+    map-side partial step; the filter on the markets reaches the orders first.
+    """
+    markets = sorted({s.location_id for s in slices})
+    orders = snapshot.where(F.col("location_id").isin(*markets) & F.col("is_buy_order").isNotNull())
+    columns = []
+    for s in dict.fromkeys(slices):
+        columns.append(F.max(F.when(s.mask(), F.col("location_id"))).alias(f"{s.label}_location"))
+        columns.extend(book_measures(s.mask(), f"{s.label}_"))
+    return orders.groupBy("type_id").agg(*columns)
+
+
+def pair_slices(
+    measures: DataFrame, catalog: DataFrame, directory: DataFrame, origin: Slice, dest: Slice
 ) -> DataFrame:
-    """One row per item with orders in both slices: catalog columns and each slice's measures."""
-    markets = sorted({origin.location_id, dest.location_id})
-    in_markets = F.col("location_id").isin(*markets)
-    orders = snapshot.where(in_markets & F.col("is_buy_order").isNotNull())
-    # Measures only (fixed-width buffers), so the aggregation is hash based with a
-    # map-side partial step; each slice's location rides along as a number.
-    slices = orders.groupBy("type_id").agg(
-        F.max(F.when(origin.mask(), F.col("location_id"))).alias("origin_location"),
-        *book_measures(origin.mask(), "origin_"),
-        F.max(F.when(dest.mask(), F.col("location_id"))).alias("dest_location"),
-        *book_measures(dest.mask(), "dest_"),
-    )
+    """Items with orders in both slices: catalog columns and each slice's measures.
+
+    ``measures`` is :func:`slice_measures` output holding both slices; its
+    columns become ``origin_*`` and ``dest_*``.
+    """
+    pairs = measures.select(
+        "type_id",
+        *[F.col(f"{origin.label}_{m}").alias(f"origin_{m}") for m in ("location", *MEASURES)],
+        *[F.col(f"{dest.label}_{m}").alias(f"dest_{m}") for m in ("location", *MEASURES)],
+    ).where((F.col("origin_order_count") > 0) & (F.col("dest_order_count") > 0))
     # The directory holds one row per location, so each name side has at most two rows.
-    names = named_locations(directory.where(in_markets))
+    names = named_locations(directory.where(F.col("location_id").isin(origin.location_id, dest.location_id)))
     for side in ("origin", "dest"):
         side_names = names.select(
             F.col("location_id").alias(f"{side}_location"), F.col("name").alias(f"{side}_name")
         )
-        slices = slices.join(F.broadcast(side_names), f"{side}_location")
-    both = slices.where((F.col("origin_order_count") > 0) & (F.col("dest_order_count") > 0))
-    # The slices are already hash partitioned by type_id, so a shuffle join moves
+        pairs = pairs.join(F.broadcast(side_names), f"{side}_location")
+    # The measures are already hash partitioned by type_id, so a shuffle join moves
     # only the catalog; Spark broadcasts it instead when its size allows.
     items = named_items(catalog, *REPORT_CATALOG_COLUMNS)
-    return both.join(items, "type_id").select(
+    return pairs.join(items, "type_id").select(
         "type_id",
         *REPORT_CATALOG_COLUMNS,
         *[f"origin_{m}" for m in SLICE_MEASURES],
@@ -155,6 +177,13 @@ def paired_slices(
     )
 
 
+def paired_slices(
+    snapshot: DataFrame, catalog: DataFrame, directory: DataFrame, origin: Slice, dest: Slice
+) -> DataFrame:
+    """One row per item with orders in both slices: catalog columns and each slice's measures."""
+    return pair_slices(slice_measures(snapshot, [origin, dest]), catalog, directory, origin, dest)
+
+
 def ranked(report: DataFrame, margin: str) -> DataFrame:
     """Full descending sort by ``margin`` (nulls last), ties by ascending ``type_id``."""
     return report.orderBy(F.col(margin).desc_nulls_last(), F.col("type_id").asc())
@@ -167,16 +196,87 @@ def _with_raw(pairs: DataFrame, cost: str, proceeds: str) -> DataFrame:
     )
 
 
+HAULING_REPORTS = ("export_ask_to_bid", "export_ask_to_ask", "import_bid_to_ask", "import_ask_to_ask")
+
+
+def report_slices(name: str, hub: int = HUB, outpost: int = OUTPOST) -> tuple[Slice, Slice]:
+    """(origin, destination) of a hauling report: where it buys and where it sells."""
+    return {
+        "export_ask_to_bid": (Slice(outpost, False), Slice(hub, True)),
+        "export_ask_to_ask": (Slice(outpost, False), Slice(hub, False)),
+        "import_bid_to_ask": (Slice(hub, True), Slice(outpost, False)),
+        "import_ask_to_ask": (Slice(hub, False), Slice(outpost, False)),
+    }[name]
+
+
+def report_margins(name: str, pairs: DataFrame, rate: float = FREIGHT_RATE) -> DataFrame:
+    """A hauling report's margins on its paired slices, ranked.
+
+    Exports pay no freight and rank by ``raw_margin``.  Imports deduct freight
+    per unit of packaged volume and rank by ``net_margin``.  The bid-to-ask
+    import's ``net_margin`` divides by the hub's lowest bid, as the report has
+    always defined it; its ``net_margin_on_cost`` divides by the cost paid.
+    """
+    if name == "export_ask_to_bid":
+        return ranked(_with_raw(pairs, "origin_price_min", "dest_price_max"), "raw_margin")
+    if name == "export_ask_to_ask":
+        return ranked(_with_raw(pairs, "origin_price_min", "dest_price_min"), "raw_margin")
+    if name == "import_bid_to_ask":
+        out = _with_raw(pairs, "origin_price_max", "dest_price_min")
+        out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
+        out = out.withColumns(
+            {
+                "net_margin": ratio(F.col("net_profit"), F.col("origin_price_min")),
+                "net_margin_on_cost": ratio(F.col("net_profit"), F.col("origin_price_max")),
+            }
+        )
+        return ranked(out, "net_margin")
+    if name == "import_ask_to_ask":
+        out = _with_raw(pairs, "origin_price_min", "dest_price_min")
+        out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
+        out = out.withColumn("net_margin", ratio(F.col("net_profit"), F.col("origin_price_min")))
+        return ranked(out, "net_margin")
+    raise ValueError(f"unknown hauling report {name!r}")
+
+
+def _single_report(name, snapshot, catalog, directory, hub, outpost, rate=FREIGHT_RATE) -> DataFrame:
+    pairs = paired_slices(snapshot, catalog, directory, *report_slices(name, hub, outpost))
+    return report_margins(name, pairs, rate)
+
+
+def hauling_slices(hub: int = HUB, outpost: int = OUTPOST) -> tuple[Slice, ...]:
+    """The slices the four hauling reports read: hub asks, hub bids and outpost asks."""
+    return (Slice(hub, False), Slice(hub, True), Slice(outpost, False))
+
+
+def hauling_reports(
+    measures: DataFrame,
+    catalog: DataFrame,
+    directory: DataFrame,
+    hub: int = HUB,
+    outpost: int = OUTPOST,
+    rate: float = FREIGHT_RATE,
+) -> dict[str, DataFrame]:
+    """All four hauling reports from one :func:`slice_measures` of :func:`hauling_slices`.
+
+    The order book is aggregated once for every report; write ``measures``
+    first (it is one row per item) so the four reports read it instead of
+    aggregating the book four times.
+    """
+    return {
+        name: report_margins(name, pair_slices(measures, catalog, directory, *report_slices(name, hub, outpost)), rate)
+        for name in HAULING_REPORTS
+    }
+
+
 def export_ask_to_bid(snapshot, catalog, directory, hub: int = HUB, outpost: int = OUTPOST) -> DataFrame:
     """Buy at the outpost's best ask, sell into the hub's best bid; ranked by raw margin."""
-    pairs = paired_slices(snapshot, catalog, directory, Slice(outpost, False), Slice(hub, True))
-    return ranked(_with_raw(pairs, "origin_price_min", "dest_price_max"), "raw_margin")
+    return _single_report("export_ask_to_bid", snapshot, catalog, directory, hub, outpost)
 
 
 def export_ask_to_ask(snapshot, catalog, directory, hub: int = HUB, outpost: int = OUTPOST) -> DataFrame:
     """Buy at the outpost's best ask, list at the hub's best ask; ranked by raw margin."""
-    pairs = paired_slices(snapshot, catalog, directory, Slice(outpost, False), Slice(hub, False))
-    return ranked(_with_raw(pairs, "origin_price_min", "dest_price_min"), "raw_margin")
+    return _single_report("export_ask_to_ask", snapshot, catalog, directory, hub, outpost)
 
 
 def import_bid_to_ask(
@@ -187,27 +287,14 @@ def import_bid_to_ask(
     ``net_margin`` divides by the hub's lowest bid, as the report has always
     defined it; ``net_margin_on_cost`` divides by the cost actually paid.
     """
-    pairs = paired_slices(snapshot, catalog, directory, Slice(hub, True), Slice(outpost, False))
-    out = _with_raw(pairs, "origin_price_max", "dest_price_min")
-    out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
-    out = out.withColumns(
-        {
-            "net_margin": ratio(F.col("net_profit"), F.col("origin_price_min")),
-            "net_margin_on_cost": ratio(F.col("net_profit"), F.col("origin_price_max")),
-        }
-    )
-    return ranked(out, "net_margin")
+    return _single_report("import_bid_to_ask", snapshot, catalog, directory, hub, outpost, rate)
 
 
 def import_ask_to_ask(
     snapshot, catalog, directory, hub: int = HUB, outpost: int = OUTPOST, rate: float = FREIGHT_RATE
 ) -> DataFrame:
     """Buy at the hub's best ask, ship, list at the outpost's best ask; ranked by net margin."""
-    pairs = paired_slices(snapshot, catalog, directory, Slice(hub, False), Slice(outpost, False))
-    out = _with_raw(pairs, "origin_price_min", "dest_price_min")
-    out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
-    out = out.withColumn("net_margin", ratio(F.col("net_profit"), F.col("origin_price_min")))
-    return ranked(out, "net_margin")
+    return _single_report("import_ask_to_ask", snapshot, catalog, directory, hub, outpost, rate)
 
 
 def profitable_imports(report: DataFrame) -> DataFrame:
