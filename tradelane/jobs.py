@@ -335,10 +335,15 @@ def regional_tier_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.regional_tier_summary(snapshot_of(feeds), catalog_of(feeds), directory_of(feeds), geo)
 
 
-def _published_report(spark: SparkSession, name: str, report: DataFrame, margin: str) -> DataFrame:
+def _published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write a hauling report unsorted, then deliver the written rows ranked (one sort)."""
+    feeds = Feeds(spark, root)
+    pairs = reports.paired_slices(
+        snapshot_of(feeds), catalog_of(feeds), directory_of(feeds), *reports.report_slices(name)
+    )
     store = fresh_store(spark, name)
-    store.replace(name, report)
-    return reports.ranked(store.read(name), margin)
+    store.replace(name, reports.report_margins(name, pairs, rank=False))
+    return reports.ranked(store.read(name), reports.RANKED_BY[name])
 
 
 def _report(spark: SparkSession, root: str, build) -> DataFrame:
@@ -348,26 +353,22 @@ def _report(spark: SparkSession, root: str, build) -> DataFrame:
 
 def export_ask_to_bid(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the outpost-ask to hub-bid export report, best margin first."""
-    report = _report(spark, root, reports.export_ask_to_bid)
-    return _published_report(spark, "export_ask_to_bid", report, "raw_margin")
+    return _published_report(spark, root, "export_ask_to_bid")
 
 
 def export_ask_to_ask(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the outpost-ask to hub-ask export report, best margin first."""
-    report = _report(spark, root, reports.export_ask_to_ask)
-    return _published_report(spark, "export_ask_to_ask", report, "raw_margin")
+    return _published_report(spark, root, "export_ask_to_ask")
 
 
 def import_bid_to_ask(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the hub-bid to outpost-ask import report, best net margin first."""
-    report = _report(spark, root, reports.import_bid_to_ask)
-    return _published_report(spark, "import_bid_to_ask", report, "net_margin")
+    return _published_report(spark, root, "import_bid_to_ask")
 
 
 def import_ask_to_ask(spark: SparkSession, root: str) -> DataFrame:
     """Write and return the hub-ask to outpost-ask import report, best net margin first."""
-    report = _report(spark, root, reports.import_ask_to_ask)
-    return _published_report(spark, "import_ask_to_ask", report, "net_margin")
+    return _published_report(spark, root, "import_ask_to_ask")
 
 
 def hauling_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -385,7 +386,9 @@ def hauling_reports(spark: SparkSession, root: str) -> DataFrame:
     store.replace("market_slices", reports.slice_measures(snapshot_of(feeds), reports.hauling_slices()))
     store.replace("item_catalog", catalog_of(feeds))
     store.replace("locations", directory_of(feeds))
-    built = reports.hauling_reports(store.read("market_slices"), store.read("item_catalog"), store.read("locations"))
+    built = reports.hauling_reports(
+        store.read("market_slices"), store.read("item_catalog"), store.read("locations"), rank=False
+    )
     written = [(name, store.replace_audited(name, report)["rows_after"]) for name, report in built.items()]
     return spark.createDataFrame(written, "report string, rows long")
 

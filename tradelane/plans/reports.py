@@ -209,19 +209,30 @@ def report_slices(name: str, hub: int = HUB, outpost: int = OUTPOST) -> tuple[Sl
     }[name]
 
 
-def report_margins(name: str, pairs: DataFrame, rate: float = FREIGHT_RATE) -> DataFrame:
-    """A hauling report's margins on its paired slices, ranked.
+# The margin each hauling report is ranked by.
+RANKED_BY = {
+    "export_ask_to_bid": "raw_margin",
+    "export_ask_to_ask": "raw_margin",
+    "import_bid_to_ask": "net_margin",
+    "import_ask_to_ask": "net_margin",
+}
+
+
+def report_margins(name: str, pairs: DataFrame, rate: float = FREIGHT_RATE, rank: bool = True) -> DataFrame:
+    """A hauling report's margins on its paired slices, ranked unless ``rank`` is false.
 
     Exports pay no freight and rank by ``raw_margin``.  Imports deduct freight
     per unit of packaged volume and rank by ``net_margin``.  The bid-to-ask
     import's ``net_margin`` divides by the hub's lowest bid, as the report has
     always defined it; its ``net_margin_on_cost`` divides by the cost paid.
+    A report written to a table need not be sorted: file order is not read
+    order, so the ranking belongs to whoever delivers the rows.
     """
     if name == "export_ask_to_bid":
-        return ranked(_with_raw(pairs, "origin_price_min", "dest_price_max"), "raw_margin")
-    if name == "export_ask_to_ask":
-        return ranked(_with_raw(pairs, "origin_price_min", "dest_price_min"), "raw_margin")
-    if name == "import_bid_to_ask":
+        out = _with_raw(pairs, "origin_price_min", "dest_price_max")
+    elif name == "export_ask_to_ask":
+        out = _with_raw(pairs, "origin_price_min", "dest_price_min")
+    elif name == "import_bid_to_ask":
         out = _with_raw(pairs, "origin_price_max", "dest_price_min")
         out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
         out = out.withColumns(
@@ -230,13 +241,13 @@ def report_margins(name: str, pairs: DataFrame, rate: float = FREIGHT_RATE) -> D
                 "net_margin_on_cost": ratio(F.col("net_profit"), F.col("origin_price_max")),
             }
         )
-        return ranked(out, "net_margin")
-    if name == "import_ask_to_ask":
+    elif name == "import_ask_to_ask":
         out = _with_raw(pairs, "origin_price_min", "dest_price_min")
         out = out.withColumn("net_profit", freight_profit("raw_profit", "packaged_volume", rate))
         out = out.withColumn("net_margin", ratio(F.col("net_profit"), F.col("origin_price_min")))
-        return ranked(out, "net_margin")
-    raise ValueError(f"unknown hauling report {name!r}")
+    else:
+        raise ValueError(f"unknown hauling report {name!r}")
+    return ranked(out, RANKED_BY[name]) if rank else out
 
 
 def _single_report(name, snapshot, catalog, directory, hub, outpost, rate=FREIGHT_RATE) -> DataFrame:
@@ -256,6 +267,7 @@ def hauling_reports(
     hub: int = HUB,
     outpost: int = OUTPOST,
     rate: float = FREIGHT_RATE,
+    rank: bool = True,
 ) -> dict[str, DataFrame]:
     """All four hauling reports from one :func:`slice_measures` of :func:`hauling_slices`.
 
@@ -264,7 +276,9 @@ def hauling_reports(
     aggregating the book four times.
     """
     return {
-        name: report_margins(name, pair_slices(measures, catalog, directory, *report_slices(name, hub, outpost)), rate)
+        name: report_margins(
+            name, pair_slices(measures, catalog, directory, *report_slices(name, hub, outpost)), rate, rank
+        )
         for name in HAULING_REPORTS
     }
 
