@@ -4,6 +4,11 @@ An empty field means null, so an empty string comes back as null; tabs,
 newlines and quotes inside text are quoted and survive.  Timestamps keep their
 microseconds.  The new copy is written to a new version folder and becomes
 current only once complete (see :class:`~tradelane.sources.store.TableStore`).
+
+Quoted newlines mean a file cannot be split when read back (``multiLine``), so
+each file is one read task.  Spark writes one file per write task, and those
+tasks hold a scan split or an adaptively sized shuffle partition, so files stay
+near the advisory partition size and reading back keeps the write's parallelism.
 """
 
 from __future__ import annotations
