@@ -114,11 +114,13 @@ def test_no_cartesian_product_in_reports(book):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-def test_hauling_reports_share_one_aggregation(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_hauling_reports_share_one_aggregation(spark, request, tables):
     from tradelane import jobs
     from tradelane.sources.tables import Feeds
 
-    feeds = Feeds(spark, sf001)
+    root = request.getfixturevalue(tables)
+    feeds = Feeds(spark, root)
     snapshot, catalog, directory = jobs.snapshot_of(feeds), jobs.catalog_of(feeds), jobs.directory_of(feeds)
     measures = reports.slice_measures(snapshot, reports.hauling_slices())
     shared = reports.hauling_reports(measures, catalog, directory)
@@ -126,5 +128,5 @@ def test_hauling_reports_share_one_aggregation(spark, sf001):
         alone = getattr(reports, name)(snapshot, catalog, directory)
         assert shared[name].columns == alone.columns
         assert shared[name].collect() == alone.collect()
-    summary = {r["report"]: r["rows"] for r in jobs.hauling_reports(spark, sf001).collect()}
+    summary = {r["report"]: r["rows"] for r in jobs.hauling_reports(spark, root).collect()}
     assert summary == {name: shared[name].count() for name in reports.HAULING_REPORTS}
