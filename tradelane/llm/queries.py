@@ -6,12 +6,23 @@ and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelane.llm import licenses, quality, url_rules
+from tradelane.llm import id_files, licenses, packing, quality, shards, simhash, token_counts, url_rules
+from tradelane.session import run_folder
 from tradelane.sources.tables import table_path
 
+WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
+
+
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
@@ -39,3 +50,44 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def license_findings(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.license_report(documents(spark, root))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2,048 tokens."""
+    text = F.col("text")
+    counted = documents(spark, root).select(
+        "doc_id", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(text, tokenizer_file(WORD_BPE)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as packed token ids and describe what the files hold."""
+    path = run_folder(spark, "token-ids")
+    id_files.write_ids(documents(spark, root), path, tokenizer_file(BYTE_BPE))
+    return id_files.read_ids(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    pieces = packing.packed(documents(spark, root), tokenizer_file(WORD_BPE), end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in random order over 24 shards whose row counts differ by one at most."""
+    body = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    rows = shards.sharded(documents(spark, root), 24)
+    return rows.select(
+        "doc_id", (F.octet_length(body) + 8).cast("long").alias("size"), F.crc32(body).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    found = simhash.near_duplicates(documents(spark, root), shingle=4, distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
