@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelane.llm import id_files, licenses, packing, quality, shards, simhash, token_counts, url_rules
+from tradelane.llm import (
+    decontamination,
+    id_files,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    shards,
+    simhash,
+    token_counts,
+    url_rules,
+)
 from tradelane.session import run_folder
 from tradelane.sources.tables import table_path
 
@@ -91,3 +102,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(documents(spark, root), shingle=4, distance=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of benchmark items in the documents."""
+    return decontamination.contaminated(documents(spark, root), spark.read.parquet(table_path(root, "benchmark")))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur more than once."""
+    left = repeats.without_repeats(documents(spark, root), 400, keep_first=False)
+    return left.select(
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
