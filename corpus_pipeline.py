@@ -18,7 +18,8 @@ from tradelane.sources.tables import table_path
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule of the current policy."""
-    return quality.with_ledger(docs).where(quality.passes(quality.POLICIES["v1"])).select(docs.columns)
+    ledger = staged(quality.with_ledger(docs), "quality-ledger")
+    return ledger.where(quality.passes(quality.POLICIES["v1"])).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

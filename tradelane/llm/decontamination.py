@@ -71,8 +71,9 @@ def _bloom(seeds: DataFrame) -> np.ndarray:
     size = 1 << FILTER_BITS
     position = F.explode(F.array(F.expr(f"gram & {size - 1}L"), F.expr(f"shiftrightunsigned(gram, {FILTER_BITS}) & {size - 1}L")))
     # Spark numbers the bits of a bitmap from 1.
-    parts = seeds.select((position + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    bit = F.col("position") + 1
+    parts = seeds.select(position.alias("position")).groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     out = np.zeros(size // 8, np.uint8)
     for part in parts.collect():

@@ -61,7 +61,8 @@ def mask(policy: Sequence[str], rules: Sequence[Rule] = RULES) -> int:
 def with_ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with one more column, ``ledger``: the measurements and ``failed_bits``.
 
-    A column of that name in ``docs`` is replaced.  Rows are judged one by one,
+    Write the result before filtering by it: Spark would push the filter below the
+    measurements and take them twice.  A column of that name is replaced.  Rows are judged one by one,
     so repeated rows and null ids need no special care.
     """
     columns = [F.col(f"`{c}`") for c in docs.columns if c != "ledger"]

@@ -233,6 +233,7 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
         F.struct(*own).alias("row"), F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("key"), F.xxhash64(text).alias("hash"),
         F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("data"),
     )
+    # Not marked deterministic, so that a later filter does not run the function again.
     joined = rows.join(cuts, (F.col("key") == F.col("id")) & (F.col("hash") == F.col("body")), "left")
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -252,7 +253,7 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
             out.append((kept, len(whole) - len(kept), spans))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    cut = joined.select("row", F.when(F.col("cuts").isNotNull(), remaining("data", "cuts")).otherwise(
+    cut = joined.select("row", F.when(F.col("cuts").isNotNull(), remaining.asNondeterministic()("data", "cuts")).otherwise(
         F.struct(F.col("data").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     ).alias("left"))
     return cut.select("row.*", "left.*")
@@ -265,4 +266,4 @@ def whole_characters(data: Column) -> Column:
     def text(values):
         return values.map(lambda v: v.decode("utf-8", "ignore"), na_action="ignore")
 
-    return text(data)
+    return text.asNondeterministic()(data)
