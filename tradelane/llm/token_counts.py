@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 CUT = re.compile(r"(?= \S)")
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 300_000
 
 
 class WordEncoder:
