@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CACHE_WORDS = 300_000
+CACHE_WORDS = 500_000
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -79,13 +79,13 @@ class TokenCounter:
             if special in text:
                 parts = text.split(special)
                 return len(parts) - 1 + sum(map(self.count, parts))
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
         total = 0
         # Only tokenizers that drop white space are counted, so any space ends a word.
         for word, times in Counter(text.replace("\n", " ").split(" ")).items():
             if (n := self.known.get(word)) is None:
-                n = self.known[word] = self._piece(word) if word else 0
+                n = self._piece(word) if word else 0
+                if len(self.known) < CACHE_WORDS:  # frequent words come early, so a full cache stays as it is
+                    self.known[word] = n
             total += n * times
         return total
 

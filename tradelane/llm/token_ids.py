@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 CUT = re.compile(r"(?= \S)")
-CACHE_WORDS = 300_000
+CACHE_WORDS = 500_000
 
 
 class WordEncoder:
@@ -46,12 +46,11 @@ class WordEncoder:
                 first, *words = CUT.split(text)
                 words = [w[1:] for w in words]
                 new = {w for w in words if w not in self.known}
-            if len(self.known) + len(new) > CACHE_WORDS:
-                self.known.clear()
-                new = set(words)
             new = list(new)
-            self.known.update(zip(new, self._ids([" " + w for w in new])))
-            ids = [self.known[w] for w in words]
+            fresh = dict(zip(new, self._ids([" " + w for w in new])))
+            ids = [self.known.get(w) or fresh[w] for w in words]
+            if len(self.known) < CACHE_WORDS:  # frequent words come early, so a full cache stays as it is
+                self.known.update(fresh)
         return (self._ids([first])[0] if first else b"") + b"".join(ids)
 
 
