@@ -129,7 +129,7 @@ def test_freshness_limit_is_strict(spark):
     assert (at_limit["orders"]["age_seconds"], at_limit["orders"]["stale"]) == (300, False)
     assert at_limit["never"]["stale"] is True and at_limit["never"]["newest"] is None
     past = freshness.table_freshness(feeds, t0 + dt.timedelta(seconds=300, microseconds=999_999)).collect()
-    assert {r["feed"]: r["stale"] for r in past}["orders"] is False
+    assert {r["feed"]: (r["age_seconds"], r["stale"]) for r in past}["orders"] == (300, True)
     later = freshness.table_freshness(feeds, t0 + dt.timedelta(seconds=301)).collect()
     assert {r["feed"]: r["stale"] for r in later}["orders"] is True
 

@@ -2,7 +2,7 @@
 
 These check what Spark will run, not what it returns: filters reaching the
 Parquet scan, the number of shuffles, pre-aggregation before a shuffle and
-broadcasts where a dimension's size is proven.
+reductions on whole keys.
 """
 
 import contextlib
@@ -38,10 +38,15 @@ def test_order_lifecycle_shuffles_the_feed_once(spark, sf001):
     assert "hashpartitioning(order_id" in scan_side
 
 
-def test_contract_lines_meet_a_broadcast_id_list(spark, sf001):
+def test_contract_lines_are_reduced_on_their_whole_key(spark, sf001):
     feeds = Feeds(spark, sf001)
-    plan = plan_text(contracts.line_batch(feeds.contract_feed, feeds.contract_lines))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(contracts.line_batch(feeds.contract_feed, feeds.contract_lines))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Broadcast" not in plan and "LeftSemi" in plan
     # The dedup shuffles on the whole line key, not on contract_id alone.
     assert "hashpartitioning(contract_id#" in plan
     line_key_shuffle = [l for l in plan.splitlines() if "Exchange hashpartitioning(contract_id" in l and "item_id" in l]

@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text timestamps as the market API writes them: UTC, second precision, 'Z' suffix.
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 # Calendar days of the daily price history.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A whole number written in plain decimal digits.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 # Location ids from 10^12 up are player structures, below are stations.
 STRUCTURE_ID_FLOOR = 1_000_000_000_000

@@ -15,6 +15,7 @@ may be null, are compared null-safely.
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,12 @@ from tradelane.schemas import (
     CONTRACT_ITEM_SCHEMA,
     CONTRACT_SCHEMA,
     GEOGRAPHY_SCHEMA,
+    HISTORY_SCHEMA,
     ITEM_TYPE_SCHEMA,
     LEDGER_SCHEMA,
     LIFECYCLE_SCHEMA,
     LOCATION_SCHEMA,
+    RUN_LOG_SCHEMA,
 )
 from tradelane.operators.merges import insert_new, new_rows, publish_if_clean, replace_by_key
 from tradelane.session import run_folder
@@ -102,11 +105,15 @@ def uncategorized_types(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- geography and locations
 
 
+def missing_systems(spark: SparkSession, root: str) -> DataFrame:
+    """Systems that the map lists but whose fetch failed; none if the map can be published."""
+    return geography.build_geography(Feeds(spark, root).universe_nodes)[1]
+
+
 def geography_build(spark: SparkSession, root: str) -> DataFrame:
     """Flatten the map; store new systems only if every listed system was fetched.
 
-    Returns the flattened rows; the failed system ids are available from
-    :func:`tradelane.plans.geography.build_geography`.
+    Returns the flattened rows; :func:`missing_systems` lists the failed ones.
     """
     rows, failures = geography.build_geography(Feeds(spark, root).universe_nodes)
     if publish_if_clean(failures):
@@ -295,6 +302,11 @@ def tsv_bulk_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return read_tsv_table(store, "market_orders", snap.schema)
 
 
+def next_order_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Order page requests for the next market poll."""
+    return orders.next_order_pages(Feeds(spark, root).market_feed)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -303,7 +315,7 @@ def market_history_load(spark: SparkSession, root: str) -> DataFrame:
     rows, _rejects = history.decode_history(Feeds(spark, root).price_history)
     store = fresh_store(spark, "market_history")
     store.replace("market_history", rows, partition_by=["region_id"])
-    return store.read("market_history").select(*history.HISTORY_COLUMNS)
+    return store.read("market_history", HISTORY_SCHEMA).select(*history.HISTORY_COLUMNS)
 
 
 def market_history_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -414,3 +426,12 @@ def table_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
         as_of,
     )
 
+
+
+def run_log_append(spark: SparkSession, root: str, now: _dt.datetime = _dt.datetime(2026, 11, 15, 12)) -> DataFrame:
+    """Add a run at ``now`` (UTC) to the kept run log and return the log with the time between runs."""
+    store = fresh_store(spark, "run_log")
+    store.append("run_log", Feeds(spark, root).run_log.select(*RUN_LOG_SCHEMA.names))
+    stored = store.read_appended("run_log", RUN_LOG_SCHEMA)
+    store.append("run_log", freshness.next_run(stored, now))
+    return freshness.time_between_runs(store.read_appended("run_log", RUN_LOG_SCHEMA))

@@ -15,7 +15,6 @@ from tradelane.functions.columns import (
     utc_timestamp,
 )
 from tradelane.operators.dedup import first_per_key
-from tradelane.operators.joins import bounded_broadcast
 from tradelane.operators.merges import insert_new, upsert_touch
 
 ITEM_EXCHANGE = "item_exchange"
@@ -99,9 +98,15 @@ def public_contracts(stored: DataFrame, contract_feed: DataFrame) -> DataFrame:
     return upsert_touch(stored, contract_batch(contract_feed), ["contract_id"], "last_update", null_safe=False)
 
 
+def exchange_contracts(contract_feed: DataFrame) -> DataFrame:
+    """Ids of contracts that any poll lists as an item exchange; repeats collapse before the shuffle."""
+    return contract_feed.where(F.col("type") == ITEM_EXCHANGE).select("contract_id").distinct()
+
+
 def unloaded_contracts(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
-    """Item-exchange contracts with no loaded line yet, with their region."""
-    firsts = first_sightings(contract_feed).where(F.col("type") == ITEM_EXCHANGE)
+    """Contracts ever sighted as item exchanges that have no loaded line, with the region first seen."""
+    exchanges = exchange_contracts(contract_feed)
+    firsts = first_sightings(contract_feed).join(exchanges, "contract_id", "left_semi")
     # One row per loaded contract: the partial distinct on the map side keeps a
     # contract with a huge number of lines from sending them all to one reducer.
     loaded = contract_lines.select("contract_id").where(F.col("contract_id").isNotNull()).distinct()
@@ -127,14 +132,11 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 def line_batch(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
     """Cleaned lines of item-exchange contracts, one per line key (the earliest fetched)."""
-    # A contract is sighted in every poll that lists it; the distinct collapses
-    # the repeats before anything moves.  The id list is broadcast once its size
-    # is proven, so the lines are not shuffled by contract: the dedup below then
-    # shuffles on the whole line key, which spreads even a contract holding a
-    # large share of all lines over many tasks.
-    exchanges = contract_feed.where(F.col("type") == ITEM_EXCHANGE).select("contract_id").distinct()
-    lines = contract_lines.join(bounded_broadcast(exchanges), "contract_id", "left_semi")
-    return first_per_key(typed_lines(lines), list(LINE_KEYS), [F.col("last_update").asc()])
+    # The lines are reduced first, on their whole key, which spreads even a contract
+    # holding a large share of all lines over many tasks.  Every line of a contract
+    # passes or fails the semi join together, so the order of the two does not matter.
+    lines = first_per_key(typed_lines(contract_lines), list(LINE_KEYS), [F.col("last_update").asc()])
+    return lines.join(exchange_contracts(contract_feed), "contract_id", "left_semi")
 
 
 def contract_items(stored: DataFrame, contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:

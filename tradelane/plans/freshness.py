@@ -43,8 +43,8 @@ def newest_loads(feeds: Sequence[FeedAge]) -> DataFrame:
 def table_freshness(feeds: Sequence[FeedAge], as_of: _dt.datetime | Column | None = None) -> DataFrame:
     """Age and staleness of each feed at ``as_of``.
 
-    ``age_seconds`` is whole seconds, rounded down; a feed is stale when its age
-    is strictly above the limit or it has never been loaded.  Without ``as_of``
+    ``age_seconds`` is whole seconds, rounded down; a feed is stale when its exact
+    age is strictly above the limit or it has never been loaded.  Without ``as_of``
     the newest load across the feeds is used, i.e. the state right after the
     last load.
     """
@@ -67,7 +67,7 @@ def table_freshness(feeds: Sequence[FeedAge], as_of: _dt.datetime | Column | Non
         "newest",
         age.alias("age_seconds"),
         "limit_seconds",
-        (F.col("newest").isNull() | (age > F.col("limit_seconds"))).alias("stale"),
+        (F.col("newest").isNull() | (micros > F.col("limit_seconds") * 1_000_000)).alias("stale"),
     )
 
 
@@ -78,3 +78,23 @@ def latest_run(run_log: DataFrame) -> DataFrame:
     this as a top-1 per partition and one final pick, never a full sort.
     """
     return run_log.orderBy(F.col("id").desc(), F.col("time").desc_nulls_last()).limit(1).select("id", "time")
+
+
+def next_run(run_log: DataFrame, now: _dt.datetime) -> DataFrame:
+    """The log row of a run that starts at ``now``: the greatest id so far plus one, or 1."""
+    return run_log.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).cast("long").alias("id")).withColumn(
+        "time", F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    )
+
+
+def time_between_runs(run_log: DataFrame) -> DataFrame:
+    """Each run with the time since the run before it, as whole days and the hours left over.
+
+    A clock that went back gives negative days and hours from 0 to below 24.  The
+    log has one row per run of a scheduled script, so one window orders it all.
+    """
+    before = F.lag("time").over(Window.orderBy("id"))
+    seconds = F.floor(F.timestamp_diff("MICROSECOND", before, F.col("time")) / 1_000_000)
+    return run_log.select(
+        "id", "time", F.floor(seconds / 86_400).cast("long").alias("days"), (F.pmod(seconds, F.lit(86_400)) / 3_600).alias("hours")
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tradelane.functions.columns import location_kind
 from tradelane.operators.dedup import distinct_keys, first_per_key
-from tradelane.operators.joins import bounded_broadcast
 
 OK = 200
 DENIED = 403
@@ -63,16 +62,14 @@ def unknown_locations(directory: DataFrame, *referencing: tuple[DataFrame, str])
     """Location ids referenced by other tables that the directory lacks.
 
     Each referencing table is reduced to its distinct ids first (partial
-    aggregation on the executors), so only distinct ids are shuffled; the
-    directory side of the anti join is broadcast behind a size check.
+    aggregation on the executors), so only distinct ids are shuffled.
     """
     candidates = None
     for df, column in referencing:
         ids = distinct_keys(df.select(F.col(column).alias("location_id")), "location_id")
         candidates = ids if candidates is None else candidates.unionByName(ids)
-    known = bounded_broadcast(directory.select("location_id"))
     return (
         candidates.distinct()
-        .join(known, "location_id", "left_anti")
+        .join(directory.select("location_id"), "location_id", "left_anti")
         .select("location_id", location_kind("location_id").alias("pos_type"))
     )

@@ -190,6 +190,19 @@ def history_requests(market_feed: DataFrame, url_template: str = HISTORY_URL_TEM
     )
 
 
+# Order listing endpoint: region in the path, page as a parameter.
+ORDER_URL_TEMPLATE = "https://market.example.net/v3/markets/%d/orders/?datasource=main&order_type=all&page=%d"
+
+
+def next_order_pages(market_feed: DataFrame, url_template: str = ORDER_URL_TEMPLATE) -> DataFrame:
+    """One request per region and page, up to the highest page of the region's newest poll."""
+    regional = market_feed.where((F.col("feed_rank") == REGIONAL_FEED) & F.col("region_id").isNotNull())
+    # The greatest (poll, page) pair is the highest page of the newest poll.
+    last = regional.groupBy("region_id").agg(F.max(F.struct("polled_at", "page")).alias("last")).where("last.page >= 1")
+    pages = last.select("region_id", F.explode(F.sequence(F.lit(1), F.col("last.page"))).alias("page"))
+    return pages.withColumn("url", F.format_string(url_template, F.col("region_id"), F.col("page")))
+
+
 def merge_lifecycles(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Upsert a batch of lifecycles (from newer polls) into the stored ones.
 

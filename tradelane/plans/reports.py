@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelane.functions.columns import freight_profit, ratio, resolve_system
-from tradelane.operators.joins import bounded_broadcast
 
 # The trade hub (a station) and the remote outpost (a player structure).
 HUB = 60008123
@@ -319,7 +318,7 @@ def profitable_imports(report: DataFrame) -> DataFrame:
 def type_bid_summary(snapshot: DataFrame, catalog: DataFrame, directory: DataFrame) -> DataFrame:
     """Bids per item over every named location: volume, price range, order count."""
     bids = snapshot.where(F.col("is_buy_order")).join(
-        bounded_broadcast(named_locations(directory).select("location_id")), "location_id", "left_semi"
+        named_locations(directory).select("location_id"), "location_id", "left_semi"
     )
     per_type = bids.groupBy("type_id").agg(*book_measures())
     return per_type.join(named_items(catalog, "type_name", "cat_name"), "type_id").select(
@@ -356,8 +355,8 @@ def regional_tier_summary(
     else:
         in_region = located.where(F.col("region_id") == F.lit(region_id))
     tier = catalog.where(F.col("metalevel") == F.lit(metalevel)).select("type_id")
-    orders = snapshot.join(bounded_broadcast(tier), "type_id", "left_semi").join(
-        bounded_broadcast(in_region.select("location_id", "name")), "location_id"
+    orders = snapshot.join(tier, "type_id", "left_semi").join(
+        in_region.select("location_id", "name"), "location_id"
     )
     # A location has one name, so grouping by it as well keeps one row per (item, location).
     return (

@@ -9,5 +9,5 @@ SELECT feed, newest,
        CAST(floor(date_diff('microsecond', newest, (SELECT as_of FROM clock)) / 1000000.0) AS BIGINT) AS age_seconds,
        CAST(limit_seconds AS BIGINT) AS limit_seconds,
        newest IS NULL
-         OR floor(date_diff('microsecond', newest, (SELECT as_of FROM clock)) / 1000000.0) > limit_seconds AS stale
+         OR date_diff('microsecond', newest, (SELECT as_of FROM clock)) > limit_seconds * 1000000::BIGINT AS stale
 FROM loads

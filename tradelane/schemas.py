@@ -86,3 +86,5 @@ HISTORY_SCHEMA = _schema(
     "region_id bigint, type_id bigint, date date, average double, highest double, lowest double, "
     "order_count bigint, volume bigint, last_update timestamp_ntz"
 )
+
+RUN_LOG_SCHEMA = _schema("id bigint, time timestamp_ntz")

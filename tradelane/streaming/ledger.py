@@ -1,7 +1,9 @@
 """The transaction ledger kept current from a stream of wallet polls.
 
 Each micro-batch is reduced to one row per (transaction, side), its earliest
-copy, and only keys the ledger does not hold yet are appended.  Because the
+copy, and appended unless the ledger holds that key from the same or an earlier
+poll.  Reading the ledger keeps the earliest copy per key, so the result does
+not depend on the order in which polls arrive.  Because the
 choice is made against the stored ledger, a micro-batch that is run again
 after a failure, or a poll that arrives twice, adds nothing.  Keys never
 expire: a transaction that turns up days late is still recognised, which a
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelane.operators.merges import new_rows
+from tradelane.operators.dedup import first_per_key
 from tradelane.plans.wallet import LEDGER_KEYS, ledger_batch
 from tradelane.schemas import LEDGER_SCHEMA
 from tradelane.sources.store import TableStore
@@ -23,7 +25,7 @@ LEDGER_TABLE = "wallet_ledger"
 
 
 def append_unseen(store: TableStore, polls: DataFrame, table: str = LEDGER_TABLE) -> None:
-    """Append the transactions of ``polls`` whose key the stored ledger lacks.
+    """Append the transactions of ``polls`` that the stored ledger lacks or has from a later poll only.
 
     Transaction ids grow over time, so the batch's id range is taken first (one
     small aggregate) and the stored ledger is read only in that range: Parquet
@@ -37,7 +39,9 @@ def append_unseen(store: TableStore, polls: DataFrame, table: str = LEDGER_TABLE
         if lo is None:
             return
         stored = store.read_appended(table, LEDGER_SCHEMA).where(F.col("transaction_id").between(lo, hi))
-        store.append(table, new_rows(stored, batch, list(LEDGER_KEYS), null_safe=False))
+        known = stored.select(*LEDGER_KEYS, F.col("last_update").alias("stored_update"))
+        same = [batch[key] == known[key] for key in LEDGER_KEYS]
+        store.append(table, batch.join(known, [*same, known["stored_update"] <= batch["last_update"]], "left_anti"))
     finally:
         batch.unpersist()
 
@@ -69,4 +73,5 @@ def stream_ledger(
 
 
 def read_ledger(store: TableStore, table: str = LEDGER_TABLE) -> DataFrame:
-    return store.read_appended(table, LEDGER_SCHEMA)
+    """The ledger: the earliest polled copy of each transaction and side."""
+    return first_per_key(store.read_appended(table, LEDGER_SCHEMA), list(LEDGER_KEYS), [F.col("last_update").asc()])
