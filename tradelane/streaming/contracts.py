@@ -1,14 +1,12 @@
 """The public contracts table kept current from a stream of contract polls.
 
-Polls may land in any order and a micro-batch may be run twice.  The state
-therefore keeps, next to each contract's fields, the place of the sighting
-that supplied them (poll time, region rank, page, position): a later
-micro-batch that brings an earlier sighting replaces the fields, any other
-only moves ``last_update`` forward.  The merge is order-free and idempotent,
-so the final table equals the batch load of all polls however they arrived.
-
-Each micro-batch writes the merged state as a new version of the table, so
-a failure part-way through a write leaves the previous version current.
+Polls may land in any order and a micro-batch may be run twice.  Each
+micro-batch therefore appends one row per contract it saw, with the place of
+the sighting that supplied its fields (poll time, region rank, page, position).
+Readers take each contract's fields from its earliest sighting and its
+``last_update`` from the latest poll.  That result does not depend on order or
+repeats, so it equals the batch load of all polls however they arrived, and a
+micro-batch writes no more rows than it brought.
 """
 
 from __future__ import annotations
@@ -18,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelane.operators.merges import merge_first_seen
 from tradelane.plans.contracts import CONTRACT_COLUMNS, CONTRACT_FIELDS, SIGHTING_ORDER, typed_contracts
 from tradelane.schemas import CONTRACT_SCHEMA
 from tradelane.sources.store import TableStore
@@ -48,11 +45,9 @@ def sightings_batch(polls: DataFrame) -> DataFrame:
     return typed_contracts(rows, keep=[SEEN])
 
 
-def merge_polls(store: TableStore, polls: DataFrame, table: str = CONTRACTS_TABLE) -> None:
-    """Merge a batch of polls into the stored state and make the result current."""
-    stored = store.read(table, STATE_SCHEMA)
-    batch = sightings_batch(polls).select(*STATE_SCHEMA.fieldNames())
-    store.replace(table, merge_first_seen(stored, batch, ["contract_id"], SEEN, "last_update", null_safe=False))
+def append_polls(store: TableStore, polls: DataFrame, table: str = CONTRACTS_TABLE) -> None:
+    """Add the contracts of a batch of polls to the stored sightings."""
+    store.append(table, sightings_batch(polls).select(*STATE_SCHEMA.fieldNames()))
 
 
 def stream_contracts(
@@ -66,7 +61,7 @@ def stream_contracts(
     """Start the contracts stream; returns the running query."""
     writer = (
         contract_stream.writeStream.queryName(f"{table}_stream")
-        .foreachBatch(lambda batch, _batch_id: merge_polls(store, batch, table))
+        .foreachBatch(lambda batch, _batch_id: append_polls(store, batch, table))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -77,5 +72,8 @@ def stream_contracts(
 
 
 def read_contracts(store: TableStore, table: str = CONTRACTS_TABLE) -> DataFrame:
-    """The contracts table: the stored state without the sighting bookkeeping."""
-    return store.read(table, STATE_SCHEMA).select(*CONTRACT_COLUMNS)
+    """The contracts table: one row per contract, from all sightings stored so far."""
+    merged = store.read_appended(table, STATE_SCHEMA).groupBy("contract_id").agg(
+        F.min_by(F.struct(*CONTRACT_FIELDS), SEEN).alias("first"), F.max("last_update").alias("last_update")
+    )
+    return merged.select("contract_id", "first.*", "last_update")
