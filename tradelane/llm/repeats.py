@@ -30,8 +30,25 @@ from tradelane.llm.staging import staged
 GRAM = 64
 CHUNK = 1 << 20
 BATCH_BYTES = 2 << 20
-# Anchors with more segments than this are counted passage by passage instead.
+# Anchors with more segments than this are compared by Spark in ever smaller blocks.
 CROWD = 5000
+BLOCKS = (64, 8, 1)
+
+
+def _hashed(part: np.ndarray) -> np.ndarray:
+    """Hash of every anchor-sized string."""
+    gram, size = part.astype(np.uint64) + np.uint64(1), 1
+    while size < GRAM:
+        gram = (gram[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size)) + gram[size:]
+        size *= 2
+    gram ^= gram >> np.uint64(32)
+    gram *= np.uint64(0xD6E8FEB86659FD93)
+    return gram
+
+
+def _ordered(gram: np.ndarray) -> np.ndarray:
+    """Hashes with their places in the low bits, so that the leftmost of equal ones is the least."""
+    return (gram & ~np.uint64(0x1FFFFF)) | np.arange(len(gram), dtype=np.uint64)
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,14 +56,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     starts, counts, hashes = [], [], []
     for begin in range(0, len(text) - length + 1, CHUNK):
         part = np.frombuffer(text, np.uint8, min(len(text) - begin, CHUNK + length - 1), begin)
-        gram, size = part.astype(np.uint64) + np.uint64(1), 1
-        while size < GRAM:
-            gram = (gram[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size)) + gram[size:]
-            size *= 2
-        gram ^= gram >> np.uint64(32)
-        gram *= np.uint64(0xD6E8FEB86659FD93)
-        # The place in the low bits makes the leftmost of equal hashes the least.
-        least = (gram & ~np.uint64(0x1FFFFF)) | np.arange(len(gram), dtype=np.uint64)
+        gram = _hashed(part)
+        least = _ordered(gram)
         size, window = 1, length - GRAM + 1
         while 2 * size <= window:
             least = np.minimum(least[:-size], least[size:])
@@ -134,31 +145,71 @@ def _spans(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["id", "body", "first", "last"])
 
 
+def blocks(data: bytes, place: int, size: int, length: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """Cut a segment into blocks of up to ``size`` passages: first passage, anchor's place, core, bytes.
+
+    ``place`` is where the anchor starts.  Blocks are aligned to it, so equal
+    passages lie at the same place of their blocks.  The core is what all
+    passages that a block can have share, so blocks with equal passages have
+    equal cores.
+    """
+    passages = len(data) - length + 1
+    for k in range(-place // size, (passages - 1 - place) // size + 1):
+        low = place + k * size
+        first, end = max(0, low), min(passages, low + size)
+        yield first, place - first, data[low + size - 1 : low + length], data[first : end + length - 1]
+
+
 def _crowded(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Repeated passages of very frequent anchors, counted by Spark one passage at a time."""
+    """Repeated passages of very frequent anchors, found by Spark in whole blocks where it can.
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_128_digest
+    Of equal blocks, all (or all but the earliest) are repeated from end to end,
+    and the earliest stands for them from then on.  Blocks that share their core
+    with different ones are cut smaller and compared again, down to one passage.
+    """
 
-        for batch in batches:
-            for id, body, start, data in zip(*(batch[c].to_pylist() for c in ("id", "body", "start", "data"))):
-                n = len(data) - length + 1
-                codes = [xxh3_128_digest(data[i : i + length]) for i in range(n)]
+    def cut(size: int):
+        def smaller(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for id, body, start, place, data in zip(*(batch[c].to_pylist() for c in ("id", "body", "start", "place", "data"))):
+                    if place is None:
+                        place = int(_ordered(_hashed(np.frombuffer(data, np.uint8, length))).min() & np.uint64(0x1FFFFF))
+                    rows += ((id, body, start + first, at, core, part) for first, at, core, part in blocks(data, place, size, length))
+                columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([id] * n, pa.int64()), pa.array([body] * n, pa.int64()), pa.array(range(start, start + n), pa.int64()), pa.array(codes, pa.binary())],
-                    names=["id", "body", "first", "code"],
+                    [*(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, pa.binary()) for c in columns[4:])],
+                    names=["id", "body", "start", "place", "core", "data"],
                 )
 
-    rows = staged(segments.mapInArrow(passages, "id long, body long, first long, code binary").distinct(), "passages")
-    place = F.struct("id", "body", "first")
-    seen = rows.groupBy("code").agg(F.count("*").alias("n"), F.min(place).alias("least")).where("n > 1")
-    found = rows.join(seen, "code")
-    return (found.where(place != F.col("least")) if keep_first else found).select("id", "body", "first", F.col("first").alias("last"))
+        return smaller
+
+    key = ["id", "body", "start"]
+    last = F.col("start") + F.octet_length("data") - length
+    left = segments.dropDuplicates(key).select(*key, F.lit(None).cast("long").alias("place"), F.encode(F.col("anchor").cast("string"), "UTF-8").alias("core"), "data")
+    spans = None
+    for size in (None, *BLOCKS):
+        if size:
+            left = left.mapInArrow(cut(size), "id long, body long, start long, place long, core binary, data binary")
+        left = staged(left.withColumns({"core": F.md5("core"), "code": F.md5("data")}), "blocks")
+        kinds = staged(left.groupBy("core", "code").agg(F.count("*").alias("n"), F.min(F.struct(*key)).alias("least")), "kinds")
+        # One row per document and content, however often the document repeats it.
+        runs = F.collect_list(F.struct(F.col("start").alias("first"), last.alias("last")))
+        held = left.groupBy("id", "body", "core", "code").agg(runs.alias("runs"))
+        found = held.join(kinds.where("n > 1").select("core", "code", "least"), ["core", "code"])
+        if keep_first:
+            found = found.withColumn("runs", F.filter("runs", lambda run: F.struct("id", "body", run["first"].alias("start")) != F.col("least")))
+        found = found.select("id", "body", "runs")
+        spans = found if spans is None else spans.union(found)
+        mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        left = left.join(kinds.join(mixed, "core", "left_semi").select("least.*"), key, "left_semi").select(*key, "place", "data")
+    return spans
 
 
 def repeated_passages(docs: DataFrame, length: int, keep_first: bool, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Runs of repeated passages: id, body (hash of the text), ``first`` and ``last`` start.
+    """Repeated passages by document: id, body (hash of the text), ``runs`` with the ``first`` and ``last`` start of each.
 
+    A document may have several rows, and runs may overlap.
     With ``keep_first``, the earliest occurrence by id and position is left out.
     Rows equal in id and text count as one document.
     """
@@ -213,7 +264,7 @@ def repeated_passages(docs: DataFrame, length: int, keep_first: bool, id: str =
     if crowds:
         segments = staged(segments, "segments")
     met = segments.where(~F.col("crowded")).repartition("anchor").sortWithinPartitions("anchor", "id", "body", "start")
-    spans = met.mapInArrow(compare, SPANS)
+    spans = met.mapInArrow(compare, SPANS).select("id", "body", F.array(F.struct("first", "last")).alias("runs"))
     if crowds:
         least = F.coalesce("id", F.lit(-(1 << 63)))
         spans = spans.union(_crowded(segments.where("crowded").withColumn("id", least), length, keep_first))
@@ -227,7 +278,7 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     went; columns of these names are replaced.  A null text counts as empty.
     """
     spans = repeated_passages(docs, length, keep_first, id, text)
-    cuts = spans.groupBy("id", "body").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts"))
+    cuts = spans.groupBy("id", "body").agg(F.sort_array(F.flatten(F.collect_list("runs"))).alias("cuts"))
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     rows = docs.select(
         F.struct(*own).alias("row"), F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("key"), F.xxhash64(text).alias("hash"),
