@@ -8,11 +8,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tradelane.llm import decontamination, id_files, licenses, packing, quality, repeats, shards, simhash, token_counts, url_rules
 from tradelane.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
+from tradelane.llm.token_ids import WordEncoder
 from tradelane.session import run_folder
 
 rng = np.random.default_rng(5)
@@ -63,7 +66,7 @@ def test_ablations_count_from_the_bits(docs):
 
 
 def test_token_counts_and_files_match_the_tokenizer(spark, docs):
-    from tokenizers import Tokenizer
+
 
     encode = lambda name: [Tokenizer.from_file(tokenizer_file(name)).encode(t or "", add_special_tokens=False).ids for t in TEXTS]
     counted = by_id(docs.select("doc_id", token_counts.token_count(F.col("text"), tokenizer_file(WORD_BPE)).alias("n")))
@@ -114,8 +117,10 @@ def test_shards_hold_every_row_once(docs):
     assert {(r["shard"], r["slot"]) for r in rows} == {(s, i) for s, n in sizes.items() for i in range(n)}
 
 
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [False, True])
-def test_repeats_against_all_substrings(docs, keep_first):
+def test_repeats_against_all_substrings(docs, keep_first, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     length = 200
     left, seen = by_id(repeats.without_repeats(docs, length, keep_first)), {}
     data = [(t or "").encode() for t in TEXTS]
@@ -132,10 +137,14 @@ def test_repeats_against_all_substrings(docs, keep_first):
         assert left[d]["n_removed"] == len(gone)
 
 
-def test_crowded_anchors_give_the_same_result(docs, monkeypatch):
-    expected = sorted(repeats.without_repeats(docs, 200, False).select("doc_id", "kept").collect())
-    monkeypatch.setattr(repeats, "CROWD", 2)
-    assert sorted(repeats.without_repeats(docs, 200, False).select("doc_id", "kept").collect()) == expected
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_word_encoder_gives_the_ids_of_the_library(name):
+    parts = ["a", "B", "'", "'s", "'T", " ", "  ", "\n", "\t", "1", "23", ".", "***", "\x1c", "\x85", "é", "\u0301", "中", "\u3000", "\r\n", "\x00", "ß", "İ", "<|endoftext|>"]
+    texts = TEXTS + ["".join(rng.choice(parts, rng.integers(0, 25))) for _ in range(4000)]
+    words, library = WordEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    for text, ids in zip(texts, words.encode_all(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+        assert ids == words.encode(text or "")
 
 
 def test_decontamination_tolerates_replaced_words(spark):

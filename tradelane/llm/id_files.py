@@ -91,9 +91,9 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id: s
         size = 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc, body in zip(batch["id"].to_pylist(), batch["text"]):
+            for doc, ids in zip(batch["id"].to_pylist(), encode.encode_all(batch["text"])):
                 docs.append(doc)
-                held.append(encode.encode(body.as_py() or "") + end)
+                held.append(ids + end)
                 size += len(held[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

@@ -105,7 +105,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, id: str, text: str, so
         words, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), {}
         for batch in batches:
-            ids = [words.encode(t.as_py() or "") + end for t in batch["text"]]
+            ids = [i + end for i in words.encode_all(batch["text"])]
             before = []
             for name, i in zip(batch["source"].to_pylist(), ids):
                 before.append(seen.get(name, 0))

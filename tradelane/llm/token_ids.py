@@ -4,6 +4,11 @@ Most words of a corpus repeat, so each distinct word is encoded once per
 Python worker.  A text may be cut before any space that a non-space character
 follows: neither byte-level nor white-space-dropping BPE joins symbols across
 such a place.  Texts that hold a special token's string are encoded whole.
+
+Words come with many endings ("end", "end.", "end,\\nThe"), so a new word is put
+together from its runs of letters, digits and signs, which repeat far more.
+Only plain ASCII words without an apostrophe are cut so; in them, both kinds of
+BPE split at exactly these places.
 """
 
 from __future__ import annotations
@@ -13,9 +18,15 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 CUT = re.compile(r"(?= \S)")
+PLAIN = re.compile(r"[\t\n\r -&(-~]*")
+RUNS = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 CACHE_WORDS = 500_000
+CACHE_RUNS = 250_000
+CHUNK_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -30,28 +41,95 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _letters(self, runs: list[str]) -> list[bytes]:
+        """Ids of runs of letters, encoded many at a time with a sign before each."""
+        found = []
+        for at in range(0, len(runs), 1000):
+            part = runs[at : at + 1000]
+            encoding = self.tokenizer.encode("*" + "*".join(part), add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4")
+            # Signs are the words 0, 2, 4 and so on, runs those between them.
+            edges = np.searchsorted(np.array(encoding.word_ids), np.arange(2 * len(part) + 1)).tolist()
+            whole = ids.tobytes()
+            found += [whole[4 * a : 4 * b] for a, b in zip(edges[1::2], edges[2::2])]
+        return found
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that are not in the cache, each with the space before it."""
+        cut = [RUNS.findall(w) if PLAIN.fullmatch(w) else (w,) for w in words]
+        new = {run for runs in cut for run in runs if run not in self.runs}
+        letters = [run for run in new if run.isascii() and run[-1:].isalpha() and run.lstrip(" ").isalpha()]
+        others = list(new.difference(letters))
+        fresh = dict(zip(letters, self._letters(letters)))
+        fresh.update(zip(others, self._ids(others)) if others else ())
+        ids = [b"".join([fresh[r] if r in fresh else self.runs[r] for r in runs]) for runs in cut]
+        if len(self.runs) < CACHE_RUNS:  # frequent words come early, so a full cache stays as it is
+            self.runs.update(fresh)
+        return ids
+
+    def _known(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words, each with a space before it."""
+        ids = list(map(self.known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        fresh = self._words([" " + words[i] for i in missing])
+        for i, found in zip(missing, fresh):
+            ids[i] = found
+        if len(self.known) < CACHE_WORDS:
+            self.known.update((words[i], ids[i]) for i in missing)
+        return ids
+
     def encode(self, text: str) -> bytes:
+        """Ids of one text."""
         if any(s in text for s in self.special):
             return self._ids([text])[0]
-        first, *words = text.split(" ")
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            new = {w for w, i in zip(words, ids) if i is None}
-            if any(not w or w[0].isspace() for w in new):  # white space in a row stays in one piece
-                first, *words = CUT.split(text)
-                words = [w[1:] for w in words]
-                new = {w for w in words if w not in self.known}
-            new = list(new)
-            fresh = dict(zip(new, self._ids([" " + w for w in new])))
-            ids = [self.known.get(w) or fresh[w] for w in words]
-            if len(self.known) < CACHE_WORDS:  # frequent words come early, so a full cache stays as it is
-                self.known.update(fresh)
-        return (self._ids([first])[0] if first else b"") + b"".join(ids)
+        first, *words = CUT.split(text)  # white space in a row stays in one piece
+        places = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        ids = self._known([w[1:] for w in places])
+        return (self._words([first])[0] if first else b"") + b"".join([ids[places[w]] for w in words])
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """Ids of every text; null texts have none."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        ends, out, at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), [], 0
+        while at < len(texts):
+            done = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + CHUNK_BYTES)))
+            out += self._chunk(texts.slice(at, to - at))
+            at = to
+        return out
+
+    def _chunk(self, texts: pa.Array) -> list[bytes]:
+        split = pc.split_pattern(texts, " ")
+        begins = split.offsets.to_numpy()
+        begins = begins - begins[0]
+        coded = split.flatten().dictionary_encode()
+        codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        firsts = [w or "" for w in split.flatten().take(pa.array(begins[:-1])).to_pylist()]
+        # The first word of a text has no space before it, so it gets a code of its own.
+        codes[begins[:-1]] = len(words) + np.arange(len(texts))
+
+        joined = np.array([not w or w[0].isspace() for w in words] + [False] * len(texts))
+        alone = np.add.reduceat(joined[codes], begins[:-1]) > 0
+        for special in self.special:
+            alone |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+
+        pool = self._known(words) + [self._words([w])[0] if w else b"" for w in firsts]
+        sizes = np.array([len(i) // 4 for i in pool])
+        starts = (np.cumsum(sizes) - sizes)[codes]
+        counts = sizes[codes]
+        ends = np.cumsum(counts)
+        place = np.repeat(starts - ends + counts, counts) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(pool), "<u4")[place]
+        edges = np.concatenate(([0], ends))[begins]
+        return [
+            self.encode(texts[i].as_py()) if alone[i] else ids[edges[i] : edges[i + 1]].tobytes() for i in range(len(texts))
+        ]
 
 
 @lru_cache(maxsize=4)
