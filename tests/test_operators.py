@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tradelane.functions import columns as C
@@ -15,6 +16,7 @@ from tradelane.operators.merges import (
     upsert_touch,
 )
 from tradelane.plans import freshness
+from tradelane.sources.store import COMMIT_SCHEMA, TableStore
 
 SCHEMA = "k long, j long, v string, t long"
 
@@ -192,3 +194,18 @@ def test_time_text_helpers(spark):
     assert row["secs"] == 49 * 3600 + 3 * 60 + 7
     back = spark.createDataFrame([(row["text"],)], "s string").select(C.offset_timestamp("s").alias("t")).first()
     assert back["t"].replace(tzinfo=None) == t
+
+
+def test_store_tells_a_missing_table_from_a_failed_read(spark, tmp_path):
+    class Unreadable:
+        @property
+        def read(self):
+            raise AnalysisException("made up for the test: no permission to read")
+
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("prices") is None and store.read_appended("prices", COMMIT_SCHEMA).isEmpty()
+    store.spark = Unreadable()
+    with pytest.raises(AnalysisException):
+        store.read("prices")
+    with pytest.raises(AnalysisException):
+        store.read_appended("prices", COMMIT_SCHEMA)

@@ -36,6 +36,12 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """Raise unless the path does not exist: a failed read must not pass for an empty table."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 class TableStore:
     """A folder of versioned tables with a commit log."""
 
@@ -72,7 +78,8 @@ class TableStore:
                 .select("path", "fmt")
                 .first()
             )
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return None
         return (row["path"], row["fmt"]) if row else None
 
@@ -146,5 +153,6 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         try:
             return self.spark.read.schema(schema).parquet(self.append_path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            _only_missing(error)
             return self.spark.createDataFrame([], schema)
