@@ -30,6 +30,7 @@ from tradelane.plans import (
     items,
     locations,
     orders,
+    replies,
     reports,
     wallet,
 )
@@ -323,6 +324,46 @@ def market_history_rejects(spark: SparkSession, root: str) -> DataFrame:
     return history.decode_history(Feeds(spark, root).price_history)[1]
 
 
+# ---------------------------------------------------------------- tables from replies as fetched
+#
+# Each of these jobs continues from the tables in ``store``; without one it starts anew.
+
+
+def order_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the market orders with each market's newest complete poll and return them."""
+    store = store or fresh_store(spark, "order_pages")
+    store.replace("market_orders", replies.current_orders(Feeds(spark, root).api_responses))
+    return store.read("market_orders")
+
+
+def contract_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Take the fetched contract pages into the contracts table and return it."""
+    return replies.load_contracts(store or fresh_store(spark, "contract_pages"), Feeds(spark, root).api_responses)
+
+
+def contract_line_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Take the fetched item lists into the contract items table and return it."""
+    return replies.load_contract_lines(store or fresh_store(spark, "line_pages"), Feeds(spark, root).api_responses)
+
+
+def wallet_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Append the unseen transactions of the fetched wallet pages to the ledger and return it."""
+    return replies.load_transactions(store or fresh_store(spark, "wallet_pages"), Feeds(spark, root).api_responses)
+
+
+def history_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Take the fetched price history in, write it partitioned by region and return it."""
+    store = store or fresh_store(spark, "history_pages")
+    days = replies.load_history(store, Feeds(spark, root).api_responses)
+    store.replace("market_history", days, partition_by=["region_id"])
+    return store.read("market_history", HISTORY_SCHEMA).select(*history.HISTORY_COLUMNS)
+
+
+def rejected_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Replies that cannot be decoded, with the reason: the requests to make again."""
+    return replies.rejected_replies(Feeds(spark, root).api_responses)
+
+
 # ---------------------------------------------------------------- books and reports
 
 
