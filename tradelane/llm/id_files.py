@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradelane.llm.token_ids import encoder
+from tradelane.llm.token_ids import encoder, in_chunks
 
 BLOCK_IDS = 1 << 18
 
@@ -90,7 +90,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id: s
 
         size = 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_chunks(batches):
             for doc, ids in zip(batch["id"].to_pylist(), encode.encode_all(batch["text"])):
                 docs.append(doc)
                 held.append(ids + end)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelane.llm.staging import staged
-from tradelane.llm.token_ids import encoder
+from tradelane.llm.token_ids import encoder, in_chunks
 
 # Keeps the products of the closed form within 64 bits.
 MAX_WINDOWS = 1 << 31
@@ -104,7 +104,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int, id: str, text: str, so
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in in_chunks(batches):
             ids = [i + end for i in words.encode_all(batch["text"])]
             before = []
             for name, i in zip(batch["source"].to_pylist(), ids):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,9 +25,26 @@ import pyarrow.compute as pc
 CUT = re.compile(r"(?= \S)")
 PLAIN = re.compile(r"[\t\n\r -&(-~]*")
 RUNS = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-CACHE_WORDS = 500_000
-CACHE_RUNS = 250_000
-CHUNK_BYTES = 8 << 20
+CACHE_WORDS = 100_000
+CACHE_RUNS = 100_000
+CHUNK_BYTES = 2 << 20
+
+
+def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of texts with about ``CHUNK_BYTES`` bytes each, one text at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + CHUNK_BYTES)))
+        yield at, to - at
+        at = to
+
+
+def in_chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a task never holds the ids of a whole large batch."""
+    for batch in batches:
+        for at, n in chunks(batch[text]):
+            yield batch.slice(at, n)
 
 
 class WordEncoder:
@@ -96,13 +114,7 @@ class WordEncoder:
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """Ids of every text; null texts have none."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        ends, out, at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)), [], 0
-        while at < len(texts):
-            done = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, done + CHUNK_BYTES)))
-            out += self._chunk(texts.slice(at, to - at))
-            at = to
-        return out
+        return [ids for at, n in chunks(texts) for ids in self._chunk(texts.slice(at, n))]
 
     def _chunk(self, texts: pa.Array) -> list[bytes]:
         split = pc.split_pattern(texts, " ")
