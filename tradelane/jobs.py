@@ -32,6 +32,7 @@ from tradelane.plans import (
     orders,
     replies,
     reports,
+    trading,
     wallet,
 )
 from tradelane.schemas import (
@@ -451,6 +452,33 @@ def profitable_imports(spark: SparkSession, root: str) -> DataFrame:
     return reports.profitable_imports(_report(spark, root, reports.import_ask_to_ask))
 
 
+# ---------------------------------------------------------------- trading
+
+
+def station_trading(spark: SparkSession, root: str) -> DataFrame:
+    """What buying at the best bid and selling at the best ask earns, per item and location."""
+    return trading.station_trading(book_summary(spark, root))
+
+
+def export_sell_time(spark: SparkSession, root: str) -> DataFrame:
+    """How many days each export would wait for buyers at the hub."""
+    days, _rejects = history.decode_history(Feeds(spark, root).price_history)
+    return trading.export_sell_time(_report(spark, root, reports.export_ask_to_ask), days)
+
+
+def contract_appraisal(spark: SparkSession, root: str) -> DataFrame:
+    """Item-exchange contracts with the worth of their contents at the hub."""
+    feeds = Feeds(spark, root)
+    lines = contract_plans.line_batch(feeds.contract_feed, feeds.contract_lines)
+    return trading.contract_appraisal(contract_plans.contract_batch(feeds.contract_feed), lines, snapshot_of(feeds))
+
+
+def haul_quantity_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each item worth hauling from the hub to the outpost's bids."""
+    feeds = Feeds(spark, root)
+    return trading.haul_quantity_plan(snapshot_of(feeds), items.item_types(feeds.type_payloads))
+
+
 # ---------------------------------------------------------------- freshness
 
 
