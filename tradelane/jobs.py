@@ -473,6 +473,11 @@ def contract_appraisal(spark: SparkSession, root: str) -> DataFrame:
     return trading.contract_appraisal(contract_plans.contract_batch(feeds.contract_feed), lines, snapshot_of(feeds))
 
 
+def trading_profit(spark: SparkSession, root: str) -> DataFrame:
+    """What the owners earned on each sale, and how long the goods were held."""
+    return trading.trading_profit(wallet.ledger_batch(Feeds(spark, root).wallet_feed))
+
+
 def haul_quantity_plan(spark: SparkSession, root: str) -> DataFrame:
     """Units of each item worth hauling from the hub to the outpost's bids."""
     feeds = Feeds(spark, root)

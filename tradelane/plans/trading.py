@@ -92,3 +92,45 @@ def haul_quantity_plan(snapshot: DataFrame, item_types: DataFrame) -> DataFrame:
     )
     profit = F.col("proceeds") - F.col("cost") - F.col("freight")
     return totals.select("type_id", "quantity", "cost", "proceeds", "freight", profit.alias("profit"), "ask_limit", "bid_limit")
+
+
+def trading_profit(ledger: DataFrame) -> DataFrame:
+    """What each sale earned against the oldest purchases of the same owner and item not sold before.
+
+    Units sold beyond the stock stay unmatched for good.  Purchases and matched
+    sales both fill one line of units in the order of trade, so the units
+    between two ends on it have one purchase and one sale.  The windows keep
+    running totals only, and sort and spill for an owner with very many trades.
+    """
+    trades = ledger.where("owner_id IS NOT NULL AND date IS NOT NULL AND quantity > 0")
+    owned = Window.partitionBy("owner_id", "type_id")
+    so_far = owned.orderBy("date", ~F.col("is_buy"), "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    bought = F.sum(F.when(F.col("is_buy"), F.col("quantity")).otherwise(0)).over(so_far)
+    balance = F.sum(F.when(F.col("is_buy"), F.col("quantity")).otherwise(-F.col("quantity"))).over(so_far)
+    counted = trades.withColumns({"bought": bought, "balance": balance})
+    oversold = F.greatest(F.lit(0), -F.min("balance").over(so_far))
+    placed = counted.withColumn("end", F.when(F.col("is_buy"), F.col("bought")).otherwise(F.col("bought") - F.col("balance") - oversold))
+
+    steps = placed.where("end > 0").groupBy("owner_id", "type_id", "end").agg(
+        F.max(F.when(F.col("is_buy"), F.struct("date", "unit_price"))).alias("purchase"),
+        # A sale without matched units ends where an earlier one did; the earliest owns the units.
+        F.min(F.when(~F.col("is_buy"), F.struct("date", "transaction_id"))).alias("sale"),
+    )
+    line = owned.orderBy(F.col("end").desc())
+    upto = line.rowsBetween(Window.unboundedPreceding, 0)
+    units = steps.select(
+        F.last("purchase", ignorenulls=True).over(upto).alias("purchase"), F.last("sale", ignorenulls=True).over(upto).alias("sale"),
+        (F.col("end") - F.lead("end", 1, 0).over(line)).alias("units"),
+    ).where("sale IS NOT NULL")
+    held = F.timestamp_diff("SECOND", F.col("purchase.date"), F.col("sale.date"))
+    matches = units.groupBy(F.col("sale.transaction_id").alias("transaction_id")).agg(
+        F.sum("units").alias("matched"), F.sum(F.col("units") * F.col("purchase.unit_price")).alias("cost"),
+        (F.sum(F.col("units") * held) / F.sum("units")).alias("held_seconds"),
+    )
+    sales = trades.where(~F.col("is_buy")).join(matches, "transaction_id", "left")
+    matched, cost = F.coalesce("matched", F.lit(0)), F.coalesce("cost", F.lit(0.0))
+    revenue = matched * F.col("unit_price")
+    return sales.select(
+        "transaction_id", "owner_id", "type_id", "date", "quantity", matched.alias("matched"), revenue.alias("revenue"),
+        cost.alias("cost"), (revenue - cost).alias("profit"), "held_seconds",
+    )
