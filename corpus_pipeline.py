@@ -30,14 +30,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_later_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without passages of 400 bytes that occurred earlier; a document left empty goes."""
-    left = repeats.without_repeats(docs, 400, keep_first=True)
-    # A cut may fall within a character; its leftover bytes are dropped.
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeats.whole_characters(F.col("kept")))
-    kept = left.withColumn("text", text).withColumn(
-        "n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
-    )
-    return kept.where("n_removed = 0 OR trim(text) <> ''").select(docs.columns)
+    """Texts without passages of over 50 words that occurred earlier; a document left empty goes."""
+    left = repeats.without_repeated_words(docs, 51)
+    n_chars = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))
+    return left.withColumn("n_chars", n_chars).where("n_removed = 0 OR trim(text) <> ''").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tradelane.llm import decontamination, id_files, licenses, packing, quality, repeats, shards, simhash, token_counts, url_rules
 from tradelane.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
 from tradelane.llm.token_ids import WordEncoder
@@ -137,6 +138,32 @@ def test_repeats_against_all_substrings(docs, keep_first, crowd, monkeypatch):
         assert left[d]["n_removed"] == len(gone)
 
 
+def test_repeated_words_against_all_passages(docs):
+    left, seen = by_id(repeats.without_repeated_words(docs, 51)), set()
+    for d, text in enumerate(TEXTS):
+        words, gone = re.findall(r"[^\x00-\x20]+", text or ""), set()
+        for i in range(len(words) - 50):
+            passage = tuple(words[i : i + 51])
+            if passage in seen:
+                gone.update(range(i, i + 51))
+            seen.add(passage)
+        assert re.findall(r"[^\x00-\x20]+", left[d]["text"] or "") == [w for i, w in enumerate(words) if i not in gone], d
+        assert (left[d]["n_removed"] > 0) == bool(gone) and (gone or left[d]["text"] == text)
+
+
+def test_pipeline_cuts_passages_of_over_50_words(spark):
+    short, kanji = " ".join(f"{a}{b}" for a in "abcdefg" for b in "stuvwxyz")[: 51 * 3 - 1], "".join(map(chr, range(0x4E00, 0x4E33)))
+    fifty = short[: 50 * 3 - 1].upper()
+    texts = [f"one {short} two", f"three\n{short} four", f"five {fifty} six", f"seven {fifty} eight", f"中{kanji}。", f"文{kanji}！", short]
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = by_id(corpus_pipeline.without_later_copies(spark, docs, ""))
+    assert {i: r["text"].split() for i, r in left.items()} == {
+        i: t.split() for i, t in enumerate([texts[0], "three four", texts[2], texts[3], texts[4], "文！"])
+    }
+    assert all(r["n_chars"] == len(r["text"]) for r in left.values())
+
+
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_word_encoder_gives_the_ids_of_the_library(name):
     parts = ["a", "B", "'", "'s", "'T", " ", "  ", "\n", "\t", "1", "23", ".", "***", "\x1c", "\x85", "é", "\u0301", "中", "\u3000", "\r\n", "\x00", "ß", "İ", "<|endoftext|>"]

@@ -12,11 +12,13 @@ is out of reach, but only suffixes that can have a match matter:
    a smaller position before or after it in its run has a previous factor of at
    least ``length`` bytes, and its passage is a later copy.
 
-Texts are compared as UTF-8 bytes, and never across documents.
+Texts are compared as UTF-8 bytes, and never across documents.  To compare
+words instead, each word is first written as a code of eight bytes.
 """
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -33,6 +35,7 @@ BATCH_BYTES = 2 << 20
 # Anchors with more segments than this are compared by Spark in ever smaller blocks.
 CROWD = 5000
 BLOCKS = (64, 8, 1)
+WORD_CODE = 8
 
 
 def _hashed(part: np.ndarray) -> np.ndarray:
@@ -206,14 +209,17 @@ def _crowded(segments: DataFrame, length: int, keep_first: bool) -> DataFrame:
     return spans
 
 
-def repeated_passages(docs: DataFrame, length: int, keep_first: bool, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Repeated passages by document: id, body (hash of the text), ``runs`` with the ``first`` and ``last`` start of each.
+def repeated_passages(
+    docs: DataFrame, length: int, keep_first: bool, id: str = "doc_id", text: str = "text", body: Column | None = None
+) -> DataFrame:
+    """Repeated passages by document: id, body (hash of the text, if not given), ``runs`` with the ``first`` and ``last`` start of each.
 
     A document may have several rows, and runs may overlap.
     With ``keep_first``, the earliest occurrence by id and position is left out.
     Rows equal in id and text count as one document.
     """
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
+    body = F.xxhash64(text) if body is None else body
+    rows = docs.select(F.col(id).cast("long").alias("id"), body.alias("body"), F.col(text).alias("text"))
     rows = rows.where(F.octet_length("text") >= length)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,11 +316,81 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True,
     return cut.select("row.*", "left.*")
 
 
-def whole_characters(data: Column) -> Column:
-    """Bytes as text, without the leftovers of characters that a cut went through."""
+def word_bounds(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a UTF-8 text start and end.
 
-    @F.pandas_udf("string")
-    def text(values):
-        return values.map(lambda v: v.decode("utf-8", "ignore"), na_action="ignore")
+    Words lie between ASCII spaces and control characters.  In scripts written
+    without spaces (Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer),
+    every character counts as a word.
+    """
+    text = np.frombuffer(data + b"   ", np.uint8)
+    lead, second = text[:-1], text[1:]
+    alone = np.flatnonzero(
+        ((lead >= 0xE3) & (lead <= 0xE9)) | ((lead == 0xE0) & (second >= 0xB8))
+        | ((lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F)) & (second >= 0x80))
+    )
+    inside = text > 32
+    edge = np.concatenate(([True], inside[1:] != inside[:-1]))
+    edge[alone] = edge[alone + 3] = True
+    before = np.concatenate(([False], inside[:-1]))
+    return np.flatnonzero(edge & inside), np.flatnonzero(edge & before)
+
+
+def without_repeated_words(docs: DataFrame, words: int, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every row of ``docs``, its text without any ``words`` words in a row that occurred earlier.
+
+    The earliest occurrence by id and position stays.  Spacing between words
+    makes no difference.  ``n_removed`` tells how many bytes went; a column of
+    this name is replaced.
+    """
+    from xxhash import xxh64_digest
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for whole in batch["data"].to_pylist():
+                hashes = b"".join(xxh64_digest(whole[a:b]) for a, b in zip(*(x.tolist() for x in word_bounds(whole))))
+                # Six bytes of each hash make eight characters.
+                out.append(b64encode(np.frombuffer(hashes, np.uint8).reshape(-1, 8)[:, :6].tobytes()).decode())
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["body"], pa.array(out, pa.string())], names=["id", "body", "codes"])
+
+    # Fewer bytes cannot hold so many words.
+    long = docs.where(F.octet_length(text) >= 2 * words - 1)
+    data = long.select(F.col(id).cast("long").alias("id"), F.xxhash64(text).alias("body"), F.encode(text, "UTF-8").alias("data"))
+    codes = data.mapInArrow(coded, "id long, body long, codes string")
+    spans = repeated_passages(codes, words * WORD_CODE, True, "id", "codes", F.col("body"))
+    cuts = spans.groupBy("id", "body").agg(F.sort_array(F.flatten(F.collect_list("runs"))).alias("cuts"))
 
-    return text.asNondeterministic()(data)
+    @F.pandas_udf("text string, n_removed long")
+    def remaining(texts, cuts):
+        import pandas as pd
+
+        out = []
+        for whole, runs in zip(texts, cuts):
+            if runs is None:
+                out.append((None, 0))
+                continue
+            data, parts, at = whole.encode("utf-8", "surrogatepass"), [], 0
+            starts, ends = word_bounds(data)
+            for run in runs:
+                # Only whole words count: codes start at multiples of their size.
+                first, last = -(-run["first"] // WORD_CODE), run["last"] // WORD_CODE
+                if first <= last:
+                    parts.append(data[at : starts[first]])
+                    at = max(at, int(ends[last + words - 1]))
+            kept = b"".join([*parts, data[at:]])
+            out.append((kept.decode("utf-8", "surrogatepass"), len(data) - len(kept)))
+        return pd.DataFrame(out, columns=["text", "n_removed"])
+
+    own = [c for c in docs.columns if c != "n_removed"]
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in own)).alias("row"), F.coalesce(F.col(id).cast("long"), F.lit(-(1 << 63))).alias("key"),
+        F.xxhash64(text).alias("hash"),
+    )
+    joined = rows.join(cuts, (F.col("key") == F.col("id")) & (F.col("hash") == F.col("body")), "left")
+    whole = F.col("row")[text]
+    # Not marked deterministic, so that a later filter does not run the function again.
+    cut = joined.select("row", F.when(F.col("cuts").isNotNull(), remaining.asNondeterministic()(whole, "cuts")).otherwise(
+        F.struct(whole.alias("text"), F.lit(0).cast("long").alias("n_removed"))
+    ).alias("left"))
+    return cut.select(*(F.col("left.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in own), "left.n_removed")
