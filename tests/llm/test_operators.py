@@ -6,6 +6,7 @@ ones among them, and extra columns whose names clash with results.
 
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,28 @@ def test_decontamination_tolerates_replaced_words(spark):
     assert found == {(0, 1, 0, 30), (1, 1, 70, 30)}
 
 
+def test_decontamination_finds_short_items_with_one_word_in_five_replaced(spark):
+    def replaced(n, places):
+        return " ".join("other" if i in places else f"w{n}x{i}" for i in range(n))
+
+    kept = [(15, {i}) for i in range(15)] + [(20, {3, 16}), (15, {3, 7, 11}), (9, {4}), (13, {0, 12})]
+    kept += [(n, set(range(k, n, 5))) for n in (15, 16, 40) for k in range(5)]
+    gone = [(15, {2, 5, 8, 11}), (20, set(range(12, 20))), (9, {2, 6})]
+    rows = [(i, f"start {replaced(*case)} end") for i, case in enumerate(kept + gone)]
+    items = [(n, replaced(n, ())) for n in {n for n, _ in kept}]
+    found = decontamination.contaminated(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, n) for i, (n, _) in enumerate(kept)}
+    assert all(5 * r["n_equal"] >= 4 * r["n_words"] for r in found)
+
+
+def test_a_seed_fits_between_replaced_words():
+    for n in range(9, 20):
+        places = [{p + k for k, on in enumerate(m) if on == "1"} for m in decontamination.MASKS for p in range(n - len(m) + 1)]
+        assert all(any(p.isdisjoint(gone) for p in places) for gone in combinations(range(n), n // 5))
+
+
 def test_near_links_connect_what_all_pairs_connect():
     base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
     near = base[:200] ^ (np.uint64(1) << rng.integers(0, 63, 200, dtype=np.uint64))

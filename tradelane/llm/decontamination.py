@@ -4,7 +4,7 @@ A spaced seed hashes only the words that its mask selects, so a changed word
 under a gap does not hide a match.  Hashes of the documents pass a fixed-size
 Bloom filter of the benchmark's hashes before they are joined to them exactly.
 Around each hit the whole item is laid over the document word by word, and an
-overlap counts if at most about one word in five was replaced.
+overlap counts if at most one word in five was replaced.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, in
 lower case.
@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 
 from tradelane.llm.staging import staged
 
-MASKS = ("110110101", "101011011")
+# However one word in five is replaced in nine or more words, one of these masks fits between the replaced ones.
+MASKS = ("11111", "110111", "11010011")
+SPAN = max(map(len, MASKS))
+# Shorter items must be there word for word.
+EXACT_BELOW = 9
 # Words of context kept on each side of a hit; an overlap has hits closer than this.
 REACH = 64
 FILTER_BITS = 24
@@ -108,7 +112,7 @@ def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
                     start = max(0, int(at[part[0]]) - REACH)
                     rows.append(i)
                     starts.append(start)
-                    words.append(codes[start : int(at[part[-1]]) + len(MASKS[0]) + REACH].tobytes())
+                    words.append(codes[start : int(at[part[-1]]) + SPAN + REACH].tobytes())
                     grams.append(gram[part])
                     places.append(at[part] - start)
             yield pa.RecordBatch.from_arrays(
@@ -122,17 +126,25 @@ def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Best overlap of an item laid over a document from word ``shift`` on: first word, words, equal words.
+    """Longest overlap of an item laid over a document from word ``shift`` on: first word, words, equal words.
 
-    Each equal word adds one point and each replaced one takes four.
+    At least four in five of its words are equal.  It is the whole item, or else
+    begins and ends with an equal word.
     """
     first, last = max(0, shift), min(len(doc), shift + len(item))
     same = doc[first:last] == item[first - shift : last - shift]
+    equal = np.flatnonzero(same)
+    # A stretch has enough equal words if this sum does not fall over it.
     total = np.concatenate(([0], np.cumsum(np.where(same, 1, -4))))
-    gain = total - np.minimum.accumulate(total)
-    end = int(gain.argmax())
-    begin = int(total[: end + 1].argmin())
-    return first + begin, end - begin, int(same[begin:end].sum())
+    if len(same) == len(item) and total[-1] >= 0:
+        return first, len(item), len(equal)
+    if not len(equal):
+        return first, 0, 0
+    earliest = np.searchsorted(-np.minimum.accumulate(total), -total[equal + 1])
+    begins = np.searchsorted(equal, earliest)
+    best = int((equal - equal[begins]).argmax())
+    begin = int(begins[best])
+    return first + int(equal[begin]), int(equal[best] - equal[begin]) + 1, best - begin + 1
 
 
 def contaminated(
@@ -142,8 +154,8 @@ def contaminated(
     """Overlaps of documents with benchmark items: id, item_id, first_word, n_words, n_equal.
 
     An overlap needs ``min_words`` words, or all words of a shorter item.  Items
-    of fewer than nine words are too short for a seed and never match; so are
-    null texts.  Repeated rows give each overlap once.
+    of fewer than nine words match only without replaced words, and those of
+    fewer than five, like null texts, never.  Repeated rows give each overlap once.
     """
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
     seeds = staged(_seeds(items), "seeds")
@@ -159,7 +171,7 @@ def contaminated(
             for i, (start, words, shift, item) in enumerate(zip(*(batch[c].to_pylist() for c in ("start", "words", "shift", "text")))):
                 item = word_codes(item)
                 first, n, equal = overlap(np.frombuffer(words, np.uint32), item, shift)
-                if n >= min(min_words, len(item)):
+                if n >= min(min_words, len(item)) and (n == equal or len(item) >= EXACT_BELOW):
                     rows.append(i)
                     out.append((start + first, n, equal))
             kept = batch.select(["doc", "item"]).take(pa.array(rows, pa.int64()))
