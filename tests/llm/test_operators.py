@@ -201,6 +201,15 @@ def test_decontamination_finds_short_items_with_one_word_in_five_replaced(spark)
     assert all(5 * r["n_equal"] >= 4 * r["n_words"] for r in found)
 
 
+def test_decontamination_finds_very_short_items_word_for_word(spark):
+    items = [" ".join(f"w{n}x{i}" for i in range(n)) for n in range(1, 9)]
+    changed = [" ".join([*item.split()[:-1], "other"]) for item in items]
+    docs = spark.createDataFrame(list(enumerate(f"start {t}, end" for t in items + changed)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, t) for t in [*items, "", "?"]], "item_id long, text string")
+    found = decontamination.contaminated(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == sorted((n - 1, None, 1, n, n) for n in range(1, 9))
+
+
 def test_a_seed_fits_between_replaced_words():
     for n in range(9, 20):
         places = [{p + k for k, on in enumerate(m) if on == "1"} for m in decontamination.MASKS for p in range(n - len(m) + 1)]

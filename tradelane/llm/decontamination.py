@@ -25,6 +25,8 @@ from tradelane.llm.staging import staged
 # However one word in five is replaced in nine or more words, one of these masks fits between the replaced ones.
 MASKS = ("11111", "110111", "11010011")
 SPAN = max(map(len, MASKS))
+# Items of fewer words than any mask have one that selects all of them.
+SHORT = len(MASKS[0])
 # Shorter items must be there word for word.
 EXACT_BELOW = 9
 # Words of context kept on each side of a hit; an overlap has hits closer than this.
@@ -54,20 +56,24 @@ def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """All seed hashes of the benchmark: gram, item, place."""
+    """All seed hashes of the benchmark: gram, item, body, place, and ``short``, the words of an item that is below any mask."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for item, text in zip(batch["item"], batch["text"].to_pylist()):
-                for mask in MASKS:
-                    grams = seed_hashes(word_codes(text), mask).view(np.int64)
+            for item, body, text in zip(batch["item"], batch["body"], batch["text"].to_pylist()):
+                codes = word_codes(text)
+                short = len(codes) if len(codes) < SHORT else 0
+                for mask in ["1" * short] if short else MASKS:
+                    grams = seed_hashes(codes, mask).view(np.int64)
+                    n = len(grams)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(grams), pa.array([item.as_py()] * len(grams), item.type), pa.array(np.arange(len(grams), dtype=np.int32))],
-                        names=["gram", "item", "place"],
+                        [pa.array(grams), pa.array([item.as_py()] * n, item.type), pa.array([body.as_py()] * n, pa.int64()),
+                         pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, short, np.int32))],
+                        names=["gram", "item", "body", "place", "short"],
                     )
 
     kind = items.schema["item"].dataType.simpleString()
-    return items.mapInArrow(hashes, f"gram long, item {kind}, place int").distinct()
+    return items.mapInArrow(hashes, f"gram long, item {kind}, body long, place int, short int").distinct()
 
 
 def _bloom(seeds: DataFrame) -> np.ndarray:
@@ -85,8 +91,12 @@ def _bloom(seeds: DataFrame) -> np.ndarray:
     return out
 
 
-def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
-    """Stretches of documents around possible hits, with their words."""
+def _regions(docs: DataFrame, bloom: np.ndarray, short: list[int]) -> DataFrame:
+    """Stretches of documents around possible hits, with their words.
+
+    Hits of items of ``short`` words need no words around them: they are the
+    overlap.  Those of a document form one row without words.
+    """
     low = np.uint64((1 << FILTER_BITS) - 1)
 
     def maybe(grams: np.ndarray) -> np.ndarray:
@@ -100,6 +110,15 @@ def _regions(docs: DataFrame, bloom: np.ndarray) -> DataFrame:
             rows, starts, words, grams, places = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
                 codes = word_codes(text.as_py())
+                for n in short:
+                    hashed = seed_hashes(codes, "1" * n)
+                    at = maybe(hashed)
+                    if len(at):
+                        rows.append(i)
+                        starts.append(0)
+                        words.append(b"")
+                        grams.append(hashed[at].view(np.int64))
+                        places.append(at)
                 hashes = [seed_hashes(codes, m) for m in MASKS]
                 found = [maybe(h) for h in hashes]
                 at = np.concatenate(found)
@@ -154,15 +173,16 @@ def contaminated(
     """Overlaps of documents with benchmark items: id, item_id, first_word, n_words, n_equal.
 
     An overlap needs ``min_words`` words, or all words of a shorter item.  Items
-    of fewer than nine words match only without replaced words, and those of
-    fewer than five, like null texts, never.  Repeated rows give each overlap once.
+    of fewer than nine words match only without replaced words.  Texts that are
+    null or hold no word never match.  Repeated rows give each overlap once.
     """
-    items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"))
+    items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"), F.xxhash64(item_text).alias("body"))
     seeds = staged(_seeds(items), "seeds")
-    regions = _regions(docs.select(F.col(id).alias("doc"), F.col(text).alias("text")), _bloom(seeds))
+    short = sorted(r["short"] for r in seeds.where("short > 0").select("short").distinct().collect())
+    regions = _regions(docs.select(F.col(id).alias("doc"), F.col(text).alias("text")), _bloom(seeds), short)
     hits = regions.select("doc", "start", "words", F.explode(F.arrays_zip("grams", "places")).alias("hit"))
     shifts = hits.join(seeds, F.col("hit.grams") == F.col("gram")).select(
-        "doc", "start", "words", "item", (F.col("hit.places") - F.col("place")).alias("shift")
+        "doc", "start", "words", "item", "body", (F.col("hit.places") - F.col("place")).alias("shift")
     ).distinct()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +190,10 @@ def contaminated(
             rows, out = [], []
             for i, (start, words, shift, item) in enumerate(zip(*(batch[c].to_pylist() for c in ("start", "words", "shift", "text")))):
                 item = word_codes(item)
-                first, n, equal = overlap(np.frombuffer(words, np.uint32), item, shift)
+                if len(item) < SHORT:
+                    first, n, equal = shift, len(item), len(item)
+                else:
+                    first, n, equal = overlap(np.frombuffer(words, np.uint32), item, shift)
                 if n >= min(min_words, len(item)) and (n == equal or len(item) >= EXACT_BELOW):
                     rows.append(i)
                     out.append((start + first, n, equal))
@@ -179,7 +202,8 @@ def contaminated(
             yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(c, pa.int64()) for c in columns)], names=["doc", "item", "first_word", "n_words", "n_equal"])
 
     kinds = f"doc {docs.schema[id].dataType.simpleString()}, item {benchmark.schema[item_id].dataType.simpleString()}"
-    # Items with a null or repeated id are compared by every text they have.
-    pairs = shifts.join(items.withColumnRenamed("item", "name"), F.col("item").eqNullSafe(F.col("name"))).select("doc", "item", "start", "words", "shift", "text")
+    # The text tells items with a null or repeated id apart.
+    texts = items.withColumnsRenamed({"item": "name", "body": "own"})
+    pairs = shifts.join(texts, F.col("item").eqNullSafe(F.col("name")) & (F.col("body") == F.col("own"))).select("doc", "item", "start", "words", "shift", "text")
     found = pairs.mapInArrow(verify, f"{kinds}, first_word long, n_words long, n_equal long").distinct()
     return found.withColumnsRenamed({"doc": id, "item": "item_id"})
