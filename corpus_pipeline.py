@@ -23,10 +23,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of near-duplicate documents, the one with the smallest id; null comes last, and of rows with equal ids one stays."""
+    # Written, so that every later read sees the same row numbers.
+    rows = staged(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    keyed = rows.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    groups = simhash.near_duplicates(keyed, shingle=4, distance=4, id="key")
+    kept = groups.where("key.row = component_id.row").select("key.row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_later_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +41,10 @@ def without_later_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = decontamination.contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Told apart by text, since ids may be null or repeated.
+    keyed = docs.withColumn("body", F.xxhash64("text"))
+    found = decontamination.contaminated(keyed, spark.read.parquet(table_path(sf_dir, "benchmark")), id="body")
+    return keyed.join(found.select("body").distinct(), "body", "left_anti").select(docs.columns)
 
 
 def training_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from tradelane.llm import decontamination, id_files, licenses, packing, quality,
 from tradelane.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
 from tradelane.llm.token_ids import WordEncoder
 from tradelane.session import run_folder
+from tradelane.sources.tables import table_path
 
 rng = np.random.default_rng(5)
 WORDS = [f"{a}{b}{c}" for a in "kmt" for b in ("ar", "élo", "in") for c in ("", "s", "ðu", "42")]
@@ -165,6 +166,18 @@ def test_pipeline_cuts_passages_of_over_50_words(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in left.values())
 
 
+def test_pipeline_with_null_ids_and_repeated_rows(spark, tmp_path):
+    a, b, c, item = (prose(200) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(table_path(str(tmp_path), "benchmark"))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (2, c), (None, c), (1, a[::-1]), (None, item), (1, item[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    ones = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    expected = Counter([(None, a), (None, b), (1, c), (1, a[::-1]), (None, item), (1, item[::-1])])
+    assert Counter(map(tuple, ones.collect())) == expected
+    clean = corpus_pipeline.without_benchmarks(spark, ones, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == expected - Counter([(None, item)])
+
+
 @pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
 def test_word_encoder_gives_the_ids_of_the_library(name):
     parts = ["a", "B", "'", "'s", "'T", " ", "  ", "\n", "\t", "1", "23", ".", "***", "\x1c", "\x85", "é", "\u0301", "中", "\u3000", "\r\n", "\x00", "ß", "İ", "<|endoftext|>"]
