@@ -7,20 +7,24 @@ and returns one row per document, page or piece.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelane.llm import (
+    clusters,
     decontamination,
     id_files,
     licenses,
     packing,
     quality,
     repeats,
+    resampling,
     shards,
     simhash,
     token_counts,
+    top_k,
     url_rules,
 )
 from tradelane.session import run_folder
@@ -116,3 +120,29 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner products to every 20th vector."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    return top_k.highest_products(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the tenth drawn by it."""
+    target = spark.read.parquet(table_path(root, "benchmark"))
+    return resampling.resampled(documents(spark, root), target, percent=10, seed=2024)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector among 40, with the spread and a checksum of its cluster."""
+    vectors = spark.read.parquet(table_path(root, "embeddings"))
+    found, centroids = clusters.clustered(vectors, clusters=40, rounds=5, seed=2)
+    spread = dict(found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(20)"))).collect())
+    total = sum(spread.values())
+    rows = [
+        (number, int(inertia), int(total), sha256(",".join(map(str, centroids[number])).encode()).hexdigest())
+        for number, inertia in spread.items()
+    ]
+    described = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", *described.columns[1:])
