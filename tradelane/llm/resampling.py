@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelane.llm.staging import staged
 
@@ -101,18 +102,17 @@ def kth_key(rows: DataFrame, key: Column, k: int) -> Column:
     them, and goes on with the range that holds the k-th.
     """
     keys = rows.select(key.alias("key"))
-    literal = lambda row: F.struct(*[
-        F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, keys.schema["key"].dataType)
-    ])
     turn = 0
     while True:
-        drawn = keys.orderBy(F.xxhash64("key", F.lit(turn))).limit(PIVOTS).orderBy("key").collect()
-        pivots = [literal(row["key"]) for row in drawn]
-        # 2i rows lie before the i-th pivot (from 0) and after the one before it; 2i + 1 are that pivot.
-        before = F.size(F.filter(F.array(*pivots), lambda p: p < F.col("key")))
-        at = F.exists(F.array(*pivots), lambda p: p == F.col("key")).cast("int")
+        drawn = keys.orderBy(F.xxhash64("key", F.lit(turn))).limit(PIVOTS)
+        # As one text, which Spark reads back as one constant.
+        n_pivots, text = drawn.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("key")))).first()
+        pivots = F.from_json(F.lit(text), T.ArrayType(keys.schema["key"].dataType))
+        # Range 2i lies before the i-th pivot (from 0) and after the one before it; range 2i + 1 is that pivot.
+        before = F.size(F.filter(pivots, lambda p: p < F.col("key")))
+        at = F.exists(pivots, lambda p: p == F.col("key")).cast("int")
         counts = dict(keys.groupBy((2 * before + at).alias("range")).count().collect())
-        for place in range(2 * len(pivots) + 1):
+        for place in range(2 * n_pivots + 1):
             n = counts.get(place, 0)
             if k <= n:
                 break
@@ -122,7 +122,7 @@ def kth_key(rows: DataFrame, key: Column, k: int) -> Column:
             return pivots[i]
         if i:
             keys = keys.where(F.col("key") > pivots[i - 1])
-        if i < len(pivots):
+        if i < n_pivots:
             keys = keys.where(F.col("key") < pivots[i])
         turn += 1
 
