@@ -271,17 +271,9 @@ def own_orders_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return store.read("own_orders")
 
 
-def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+def order_lifecycle(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Upsert every order's lifecycle into the lifecycle table and return it."""
-    store = fresh_store(spark, "order_lifecycle")
-    batch = orders.order_lifecycle(Feeds(spark, root).market_feed)
-    if store.current("order_lifecycle") is None:
-        # First load: nothing to merge with, so skip the second aggregation.
-        store.replace("order_lifecycle", batch)
-    else:
-        stored = store.read("order_lifecycle", LIFECYCLE_SCHEMA)
-        store.replace("order_lifecycle", orders.merge_lifecycles(stored, batch))
-    return store.read("order_lifecycle", LIFECYCLE_SCHEMA)
+    return orders.load_lifecycles(store or fresh_store(spark, "order_lifecycle"), Feeds(spark, root).market_feed)
 
 
 def page_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -8,13 +8,15 @@ of one poll, and in both the regional and the structure feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelane.functions.columns import utc_timestamp
 from tradelane.operators.dedup import first_per_key
+from tradelane.schemas import flat_schema
 from tradelane.sources.responses import json_records
+from tradelane.sources.store import TableStore, merge_batch
 
 REGIONAL_FEED = 0
 STRUCTURE_FEED = 1
@@ -95,45 +97,96 @@ LIFECYCLE_FIRST_FIELDS = (
 )
 
 
-def order_lifecycle(market_feed: DataFrame) -> DataFrame:
-    """Every order across all book polls: first-seen fields, first and last poll, latest volume.
+POLL_SCHEMA = flat_schema("polled_at timestamp_ntz, number bigint")
+
+
+def numbered_polls(store: TableStore, market_feed: DataFrame, table: str = "polls") -> DataFrame:
+    """Give every poll not met before the next number; return all polls with their numbers."""
+    known = store.read_appended(table, POLL_SCHEMA)
+    times = book_feed_rows(market_feed).select(F.col("polled_at").cast("timestamp_ntz").alias("polled_at")).distinct()
+    last = known.agg(F.coalesce(F.max("number") + 1, F.lit(0))).scalar()
+    # One row per poll, so a single window over all new ones stays small.
+    number = (F.row_number().over(Window.orderBy("polled_at")) - 1 + last).cast("long")
+    store.append(table, times.join(known, "polled_at", "left_anti").withColumn("number", number))
+    return store.read_appended(table, POLL_SCHEMA)
+
+
+def lifecycle_state(market_feed: DataFrame, polls: DataFrame) -> DataFrame:
+    """What a batch of polls tells about each order, in a form that merges with other batches.
 
     The first sighting is the earliest poll, then the lowest (feed_rank, page,
     pos); the last sighting is the latest poll, then again the lowest
-    (feed_rank, page, pos).  ``n_polls`` counts distinct polls exactly.
-
-    The rows are shuffled once, by ``order_id``.  Both aggregation levels run
-    on that partitioning without another exchange: first per (order, poll),
-    keeping the poll's lowest sighting, then per order over its polls, where a
-    plain row count is the number of distinct polls.  A distinct count would
-    instead shuffle every row by (order, poll) and then again by order; an
-    order appears at most a few times per poll, so grouping by order alone
-    cannot concentrate a large share of the rows.
+    (feed_rank, page, pos).  ``polls`` is the set of polls that listed the order:
+    a bit for each poll number, 64 to a map entry.
+
+    The rows are shuffled once, by ``order_id``.  All aggregation levels run on
+    that partitioning without another exchange: per order and poll, keeping the
+    poll's lowest sighting, then per 64 polls, then per order.  An order appears
+    at most a few times per poll, so grouping by order alone cannot concentrate a
+    large share of the rows.
     """
-    rows = book_feed_rows(market_feed).repartition("order_id")
+    rows = book_feed_rows(market_feed).withColumn("polled_at", F.col("polled_at").cast("timestamp_ntz")).repartition("order_id")
     in_poll = F.struct(*SIGHTING_ORDER)
     per_poll = rows.groupBy("order_id", "polled_at").agg(
         F.min_by(F.struct(*LIFECYCLE_FIRST_FIELDS), in_poll).alias("first"),
         F.min_by(F.col("volume_remain"), in_poll).alias("volume_remain"),
+        F.min(in_poll).alias("place"),
+    )
+    seen = F.struct("polled_at", "place.*")
+    # Greater is later; within a poll, a lower place wins.
+    last_seen = F.struct("polled_at", *[(-F.col(f"place.{c}")).alias(c) for c in SIGHTING_ORDER])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    per_word = (
+        per_poll.join(F.broadcast(polls), "polled_at")
+        .withColumns({"seen": seen, "last_seen": last_seen})
+        .groupBy("order_id", F.expr("number div 64").alias("word"))
+        .agg(
+            F.min_by("first", "seen").alias("first"), F.min("seen").alias("first_seen"),
+            F.max_by("volume_remain", "last_seen").alias("volume_remain"), F.max("last_seen").alias("last_seen"),
+            F.bit_or(bit).alias("bits"),
+        )
     )
-    agg = per_poll.groupBy("order_id").agg(
-        F.min_by(F.col("first"), F.col("polled_at")).alias("first"),
-        F.max_by(F.col("volume_remain"), F.col("polled_at")).alias("volume_remain"),
-        F.min("polled_at").alias("create_date"),
-        F.max("polled_at").alias("last_poll"),
-        F.count(F.lit(1)).alias("n_polls"),
+    state = per_word.groupBy("order_id").agg(
+        F.min_by("first", "first_seen").alias("first"), F.min("first_seen").alias("first_seen"),
+        F.max_by("volume_remain", "last_seen").alias("volume_remain"), F.max("last_seen").alias("last_seen"),
+        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("polls"),
     )
-    return agg.select(
+    return state
+
+
+def merge_lifecycles(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Both states as one; batches merge in any order, and one that comes again changes nothing."""
+    both = lambda _word, a, b: F.coalesce(a, F.lit(0)).bitwiseOR(F.coalesce(b, F.lit(0)))
+    # Each order has one row on either side, so the list holds two sets at most.
+    polls = F.reduce(
+        F.collect_list("polls"), F.create_map().cast(stored.schema["polls"].dataType), lambda a, b: F.map_zip_with(a, b, both)
+    )
+    return stored.unionByName(batch).groupBy("order_id").agg(
+        F.min_by("first", "first_seen").alias("first"), F.min("first_seen").alias("first_seen"),
+        F.max_by("volume_remain", "last_seen").alias("volume_remain"), F.max("last_seen").alias("last_seen"), polls.alias("polls"),
+    )
+
+
+def order_lifecycle(state: DataFrame) -> DataFrame:
+    """Every order's first-seen fields, first and last poll, latest volume and number of polls."""
+    n_polls = F.reduce(F.map_values("polls"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
+    return state.withColumn("n_polls", n_polls).select(
         "order_id",
         *[F.col(f"first.{c}").alias(c) for c in LIFECYCLE_FIRST_FIELDS if c != "issued"],
         utc_timestamp("first.issued").alias("issued"),
         "volume_remain",
-        "create_date",
-        F.when(F.col("n_polls") > 1, F.col("last_poll")).alias("update_date"),
+        F.col("first_seen.polled_at").alias("create_date"),
+        F.when(F.col("n_polls") > 1, F.col("last_seen.polled_at")).alias("update_date"),
         "n_polls",
     )
 
 
+def load_lifecycles(store: TableStore, market_feed: DataFrame) -> DataFrame:
+    """Take a batch of polls into the kept lifecycles and return them all."""
+    batch = lifecycle_state(market_feed, numbered_polls(store, market_feed))
+    return order_lifecycle(merge_batch(store, "order_lifecycle", batch, ["order_id"], merge_lifecycles))
+
+
 def page_gaps(market_feed: DataFrame) -> DataFrame:
     """Missing pages of each regional poll: pages 1..highest seen with no row.
 
@@ -203,37 +256,6 @@ def next_order_pages(market_feed: DataFrame, url_template: str = ORDER_URL_TEMPL
     return pages.withColumn("url", F.format_string(url_template, F.col("region_id"), F.col("page")))
 
 
-def merge_lifecycles(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of lifecycles (from newer polls) into the stored ones.
-
-    Per order the earliest record supplies the first-seen fields and
-    ``create_date``; the latest supplies ``volume_remain``; poll counts add up, so
-    each poll must be loaded once.  One shuffle on ``order_id``.
-    """
-    last_seen = F.coalesce(F.col("update_date"), F.col("create_date"))
-    fields = [c for c in LIFECYCLE_FIRST_FIELDS]
-    merged = (
-        stored.unionByName(batch)
-        .withColumn("last_seen", last_seen)
-        .groupBy("order_id")
-        .agg(
-            F.min_by(F.struct(*fields), F.col("create_date")).alias("first"),
-            F.max_by(F.col("volume_remain"), F.col("last_seen")).alias("volume_remain"),
-            F.min("create_date").alias("create_date"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_polls").alias("n_polls"),
-        )
-    )
-    return merged.select(
-        "order_id",
-        *[F.col(f"first.{c}").alias(c) for c in fields],
-        "volume_remain",
-        "create_date",
-        F.when(F.col("n_polls") > 1, F.col("last_seen")).alias("update_date"),
-        "n_polls",
-    )
-
-
 # One market order as the order pages deliver it.
 ORDER_RECORD_SCHEMA = T.StructType(
     [

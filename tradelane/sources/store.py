@@ -10,6 +10,11 @@ Appends (ledgers, insert-if-new tables) add files to a table's ``append`` folder
 an append that is retried after a failure is made harmless by the anti join
 that chose its rows (see :mod:`tradelane.operators.merges`).
 
+Tables too large to rewrite are kept in parts (:meth:`TableStore.replace_parts`):
+a write replaces the parts it holds rows of, and the files of all others stay.
+:func:`merge_batch` keeps a keyed table in hash buckets that way, so a load
+reads and writes only the buckets its keys fall into.
+
 A store opened on a folder that the same run has just named (``fresh=True``)
 has no other writer, so it keeps its own commits in memory: it never probes
 for a commit log that cannot exist yet, and it knows a table's current version
@@ -20,6 +25,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +41,18 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# One row per part that a write replaced.
+PART_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType(), False),
+        T.StructField("version", T.StringType(), False),
+        T.StructField("path", T.StringType(), False),
+        T.StructField("part", T.LongType(), False),
+    ]
+)
+
+BUCKET = "bucket"
+
 
 def _only_missing(error: AnalysisException) -> None:
     """Raise unless the path does not exist: a failed read must not pass for an empty table."""
@@ -43,15 +61,21 @@ def _only_missing(error: AnalysisException) -> None:
 
 
 class TableStore:
-    """A folder of versioned tables with a commit log."""
+    """A folder of versioned tables with a commit log.
 
-    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+    ``buckets`` is how many parts a keyed table has; it must stay the same for as
+    long as the store is used.  A bucket should hold about a gigabyte.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fresh = fresh
+        self.buckets = buckets
         # Commits and appends made through this object (authoritative when fresh).
         self._committed: dict[str, tuple[str, str]] = {}
         self._appended: set[str] = set()
+        self._replaced: dict[str, dict[int, str]] = {}
 
     @property
     def _log(self) -> str:
@@ -156,3 +180,60 @@ class TableStore:
         except AnalysisException as error:
             _only_missing(error)
             return self.spark.createDataFrame([], schema)
+
+    def parts(self, table: str) -> dict[int, str]:
+        """The parts of a table kept in parts, each with the folder of its newest version."""
+        if self.fresh:
+            return self._replaced.get(table, {})
+        try:
+            log = self.spark.read.schema(PART_SCHEMA).parquet(f"{self.root}/_parts")
+            return dict(log.where(F.col("table") == table).groupBy("part").agg(F.max_by("path", "version")).collect())
+        except AnalysisException as error:
+            _only_missing(error)
+            return {}
+
+    def replace_parts(self, table: str, df: DataFrame, by: str) -> None:
+        """Write ``df`` in place of the parts it has rows of; ``by`` is a whole-number column without nulls.
+
+        All parts of one write become current at once, with one file of the log.
+        """
+        version = self._new_version()
+        path = f"{self.root}/{table}/v={version}"
+        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        brought = self.spark.read.schema(df.schema).parquet(path).select(by).distinct()
+        entries = [(table, version, f"{path}/{by}={part}", part) for (part,) in brought.collect()]
+        self.spark.createDataFrame(entries, PART_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_parts")
+        self._replaced.setdefault(table, {}).update({part: folder for _, _, folder, part in entries})
+
+    def read_parts(self, table: str, schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
+        """A table kept in parts, or only some ``parts`` of it; empty if there are none."""
+        folders = [folder for part, folder in sorted(self.parts(table).items()) if parts is None or part in parts]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
+        return rows.select(*schema.names)
+
+
+def merge_batch(
+    store: TableStore, table: str, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge a batch into a kept table and return the table.
+
+    ``merge(stored, batch)`` gives the new state of the keys in both.  It is called
+    with the stored rows of the buckets that the batch has keys in; the other
+    buckets are neither read nor written.  The batch has one row per key.
+    """
+    schema = batch.schema
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(store.buckets)).cast("int")
+    placed = batch.withColumn(BUCKET, bucket)
+    if not store.parts(table):
+        store.replace_parts(table, placed, BUCKET)
+        return store.read_parts(table, schema)
+    placed = placed.persist()
+    try:
+        touched = [bucket for (bucket,) in placed.select(BUCKET).distinct().collect()]
+        merged = merge(store.read_parts(table, schema, touched), placed.drop(BUCKET))
+        store.replace_parts(table, merged.withColumn(BUCKET, bucket), BUCKET)
+    finally:
+        placed.unpersist()
+    return store.read_parts(table, schema)
