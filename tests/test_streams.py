@@ -89,7 +89,7 @@ def test_contract_stream_is_order_free(spark, request, tables):
 
     def run():
         stream = feed_stream(spark, landing, schema, files_per_trigger=max(1, len(polls) // 5))
-        contract_stream.stream_contracts(stream, store, checkpoint).awaitTermination()
+        contract_stream.stream_contracts(stream, store, checkpoint, fold_every=3).awaitTermination()
 
     newest_first = list(reversed(polls))
     half = len(newest_first) // 2
@@ -102,6 +102,9 @@ def test_contract_stream_is_order_free(spark, request, tables):
     run()
 
     _same(contract_stream.read_contracts(store), jobs.public_contracts_upsert(spark, root))
+    # What was folded in is no longer read from the appended sightings.
+    files = contract_stream.read_contracts(store).inputFiles()
+    assert any("bucket=" in f for f in files) and not any("since_0" in f for f in files)
 
 
 def test_stream_pattern_reads_a_single_file(spark, sf001):

@@ -4,7 +4,8 @@ Each job takes ``(spark, root)`` where ``root`` holds the landed tables
 (``<root>/<table>.parquet``).  Jobs that maintain a table write it through a
 :class:`~tradelane.sources.store.TableStore` in a fresh folder under the
 cluster's shared checkpoint folder and return what they wrote, read back; the
-others return their result lazily.  Nothing is collected to the driver except
+others return their result lazily.  Jobs that take a ``store`` continue from its
+tables; without one they start anew.  Nothing is collected to the driver except
 one-row decisions (the publish gate) and the store's commit pointer.
 
 Keyed writes compare keys plainly where the landed tables never hold a null
@@ -37,19 +38,15 @@ from tradelane.plans import (
 )
 from tradelane.schemas import (
     CATALOG_SCHEMA,
-    CONTRACT_ITEM_SCHEMA,
-    CONTRACT_SCHEMA,
     GEOGRAPHY_SCHEMA,
     HISTORY_SCHEMA,
     ITEM_TYPE_SCHEMA,
     LEDGER_SCHEMA,
-    LIFECYCLE_SCHEMA,
-    LOCATION_SCHEMA,
     RUN_LOG_SCHEMA,
 )
 from tradelane.operators.merges import insert_new, new_rows, publish_if_clean, replace_by_key
 from tradelane.session import run_folder
-from tradelane.sources.store import TableStore
+from tradelane.sources.store import TableStore, merge_batch
 from tradelane.sources.tables import Feeds, table_path
 from tradelane.streaming import contracts as contract_stream
 from tradelane.streaming import ledger as ledger_stream
@@ -80,10 +77,10 @@ def snapshot_of(feeds: Feeds) -> DataFrame:
 # ---------------------------------------------------------------- items
 
 
-def item_type_sync(spark: SparkSession, root: str) -> DataFrame:
+def item_type_sync(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Insert the item types not stored yet (first payload per type) and return the table."""
     feeds = Feeds(spark, root)
-    store = fresh_store(spark, "item_types")
+    store = store or fresh_store(spark, "item_types")
     stored = store.read("item_types", ITEM_TYPE_SCHEMA)
     store.replace("item_types", insert_new(stored, items.item_types(feeds.type_payloads), ["type_id"], null_safe=False))
     return store.read("item_types")
@@ -112,26 +109,25 @@ def missing_systems(spark: SparkSession, root: str) -> DataFrame:
     return geography.build_geography(Feeds(spark, root).universe_nodes)[1]
 
 
-def geography_build(spark: SparkSession, root: str) -> DataFrame:
+def geography_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Flatten the map; store new systems only if every listed system was fetched.
 
     Returns the flattened rows; :func:`missing_systems` lists the failed ones.
     """
     rows, failures = geography.build_geography(Feeds(spark, root).universe_nodes)
     if publish_if_clean(failures):
-        store = fresh_store(spark, "geography")
+        store = store or fresh_store(spark, "geography")
         stored = store.read("geography", GEOGRAPHY_SCHEMA)
         store.replace("geography", insert_new(stored, rows, ["system_id"], null_safe=False))
     return rows
 
 
-def location_directory(spark: SparkSession, root: str) -> DataFrame:
+def location_directory(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Replace directory rows by key from the replies and return the directory."""
     feeds = Feeds(spark, root)
-    store = fresh_store(spark, "locations")
-    stored = store.read("locations", LOCATION_SCHEMA)
-    store.replace("locations", replace_by_key(stored, directory_of(feeds), ["location_id"], null_safe=False))
-    return store.read("locations", LOCATION_SCHEMA)
+    store = store or fresh_store(spark, "locations")
+    merge = lambda stored, batch: replace_by_key(stored, batch, ["location_id"], null_safe=False, newest="last_update")
+    return merge_batch(store, "locations", directory_of(feeds), ["location_id"], merge)
 
 
 def location_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -181,10 +177,10 @@ def roster_changes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- wallet
 
 
-def wallet_ledger(spark: SparkSession, root: str) -> DataFrame:
+def wallet_ledger(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Append the unseen transactions to the ledger and return the ledger."""
     feeds = Feeds(spark, root)
-    store = fresh_store(spark, "ledger")
+    store = store or fresh_store(spark, "ledger")
     stored = store.read_appended("wallet_ledger", LEDGER_SCHEMA)
     batch = wallet.ledger_batch(feeds.wallet_feed)
     store.append("wallet_ledger", new_rows(stored, batch, list(wallet.LEDGER_KEYS), null_safe=False))
@@ -219,24 +215,19 @@ def ledger_load_audit(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- contracts
 
 
-def public_contracts_upsert(spark: SparkSession, root: str) -> DataFrame:
+def public_contracts_upsert(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Upsert the contract feed into the contracts table and return the table."""
     feeds = Feeds(spark, root)
-    store = fresh_store(spark, "contracts")
-    stored = store.read("contracts", CONTRACT_SCHEMA)
-    contracts_now = contract_plans.public_contracts(stored, feeds.contract_feed)
-    log.info("load %s", store.replace_audited("contracts", contracts_now, CONTRACT_SCHEMA))
-    return store.read("contracts", CONTRACT_SCHEMA)
+    store = store or fresh_store(spark, "contracts")
+    batch = contract_plans.sightings_batch(feeds.contract_feed)
+    return contract_plans.keep_contracts(store, batch).drop(contract_plans.SEEN)
 
 
-def contract_items_load(spark: SparkSession, root: str) -> DataFrame:
+def contract_items_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Insert the unseen lines of item-exchange contracts and return the items table."""
     feeds = Feeds(spark, root)
-    store = fresh_store(spark, "contract_items")
-    stored = store.read("contract_items", CONTRACT_ITEM_SCHEMA)
-    items_now = contract_plans.contract_items(stored, feeds.contract_feed, feeds.contract_lines)
-    log.info("load %s", store.replace_audited("contract_items", items_now, CONTRACT_ITEM_SCHEMA))
-    return store.read("contract_items", CONTRACT_ITEM_SCHEMA)
+    store = store or fresh_store(spark, "contract_items")
+    return contract_plans.keep_contract_items(store, feeds.contract_feed, feeds.contract_lines)
 
 
 def contracts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = 1) -> DataFrame:

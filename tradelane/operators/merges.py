@@ -57,9 +57,18 @@ def insert_new(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_sa
     return stored.unionByName(new_rows(stored, batch, keys, null_safe).select(*stored.columns))
 
 
-def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:
-    """Batch rows replace whole stored rows with the same key; other stored rows stay."""
-    return batch.select(*stored.columns).unionByName(_anti(stored, batch, keys, null_safe))
+def replace_by_key(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True, newest: str | None = None
+) -> DataFrame:
+    """Batch rows replace whole stored rows with the same key; other stored rows stay.
+
+    With ``newest``, a stored row stays if it is later in that column, so batches may come late.
+    """
+    if newest is None:
+        return batch.select(*stored.columns).unionByName(_anti(stored, batch, keys, null_safe))
+    take = F.col(f"b.{_IN_BATCH}") & (F.col(f"s.{_IN_STORED}").isNull() | (F.col(f"b.{newest}") >= F.col(f"s.{newest}")))
+    columns = [F.when(take, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in stored.columns]
+    return _outer(stored, batch, keys, null_safe).select(*columns)
 
 
 def _outer(stored: DataFrame, batch: DataFrame, keys: Sequence[str], null_safe: bool = True) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelane.functions.columns import (
     boolean_flag,
@@ -15,7 +16,9 @@ from tradelane.functions.columns import (
     utc_timestamp,
 )
 from tradelane.operators.dedup import first_per_key
-from tradelane.operators.merges import insert_new, upsert_touch
+from tradelane.operators.merges import insert_new, merge_first_seen
+from tradelane.schemas import CONTRACT_SCHEMA
+from tradelane.sources.store import TableStore, merge_batch
 
 ITEM_EXCHANGE = "item_exchange"
 
@@ -93,9 +96,37 @@ def contract_batch(contract_feed: DataFrame) -> DataFrame:
     return typed_contracts(first_sightings(contract_feed))
 
 
-def public_contracts(stored: DataFrame, contract_feed: DataFrame) -> DataFrame:
-    """The contracts table after a batch: new keys inserted, known keys only touched."""
-    return upsert_touch(stored, contract_batch(contract_feed), ["contract_id"], "last_update", null_safe=False)
+SEEN = "first_seen"
+SEEN_TYPE = T.StructType(
+    [
+        T.StructField("polled_at", T.TimestampNTZType(), True),
+        T.StructField("region_rank", T.IntegerType(), True),
+        T.StructField("page", T.IntegerType(), True),
+        T.StructField("pos", T.IntegerType(), True),
+    ]
+)
+STATE_SCHEMA = T.StructType([*CONTRACT_SCHEMA.fields, T.StructField(SEEN, SEEN_TYPE, True)])
+
+
+def sightings_batch(polls: DataFrame) -> DataFrame:
+    """One typed row per contract of ``polls``, with the place of its first sighting."""
+    order = F.struct(*[F.col(c).cast(SEEN_TYPE[c].dataType).alias(c) for c in SIGHTING_ORDER])
+    agg = polls.groupBy("contract_id").agg(
+        F.min_by(F.struct(*CONTRACT_FIELDS, order.alias(SEEN)), order).alias("first"),
+        F.max("polled_at").alias("last_update"),
+    )
+    rows = agg.select("contract_id", "first.*", F.col("last_update").cast("timestamp_ntz"))
+    return typed_contracts(rows, keep=[SEEN])
+
+
+def keep_contracts(store: TableStore, batch: DataFrame, table: str = "contracts") -> DataFrame:
+    """Upsert a batch of sightings into the kept contracts and return them all, with their first sighting.
+
+    The earliest sighting supplies a contract's fields and the latest poll its
+    ``last_update``, so polls may be loaded late, in any order or again.
+    """
+    merge = lambda stored, new: merge_first_seen(stored, new, ["contract_id"], SEEN, "last_update", null_safe=False)
+    return merge_batch(store, table, batch, ["contract_id"], merge)
 
 
 def exchange_contracts(contract_feed: DataFrame) -> DataFrame:
@@ -139,6 +170,7 @@ def line_batch(contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame
     return lines.join(exchange_contracts(contract_feed), "contract_id", "left_semi")
 
 
-def contract_items(stored: DataFrame, contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
-    """The contract items table after inserting the unseen line keys of a batch."""
-    return insert_new(stored, line_batch(contract_feed, contract_lines), list(LINE_KEYS))
+def keep_contract_items(store: TableStore, contract_feed: DataFrame, contract_lines: DataFrame) -> DataFrame:
+    """Insert the unseen line keys of a batch into the kept contract items and return them all."""
+    merge = lambda stored, batch: insert_new(stored, batch, list(LINE_KEYS))
+    return merge_batch(store, "contract_items", line_batch(contract_feed, contract_lines), LINE_KEYS, merge)

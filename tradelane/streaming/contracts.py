@@ -5,49 +5,56 @@ micro-batch therefore appends one row per contract it saw, with the place of
 the sighting that supplied its fields (poll time, region rank, page, position).
 Readers take each contract's fields from its earliest sighting and its
 ``last_update`` from the latest poll.  That result does not depend on order or
-repeats, so it equals the batch load of all polls however they arrived, and a
-micro-batch writes no more rows than it brought.
+repeats, so it equals the batch load of all polls however they arrived.
+
+After every few micro-batches the appended rows are folded into the contracts
+table and the next ones go to a new folder.  A read thus covers the table and a
+few micro-batches, however many polls there were.  Merging a row twice changes
+nothing, so a fold that stops half-way is simply made again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tradelane.plans.contracts import CONTRACT_COLUMNS, CONTRACT_FIELDS, SIGHTING_ORDER, typed_contracts
-from tradelane.schemas import CONTRACT_SCHEMA
+from tradelane.plans.contracts import CONTRACT_FIELDS, SEEN, STATE_SCHEMA, keep_contracts, sightings_batch
+from tradelane.schemas import flat_schema
 from tradelane.sources.store import TableStore
 
-CONTRACTS_TABLE = "contracts_state"
-SEEN = "first_seen"
-
-SEEN_TYPE = T.StructType(
-    [
-        T.StructField("polled_at", T.TimestampNTZType(), True),
-        T.StructField("region_rank", T.IntegerType(), True),
-        T.StructField("page", T.IntegerType(), True),
-        T.StructField("pos", T.IntegerType(), True),
-    ]
-)
-STATE_SCHEMA = T.StructType([*CONTRACT_SCHEMA.fields, T.StructField(SEEN, SEEN_TYPE, True)])
-
-
-def sightings_batch(polls: DataFrame) -> DataFrame:
-    """One typed row per contract of ``polls``, with the place of its first sighting."""
-    order = F.struct(*[F.col(c).cast(SEEN_TYPE[c].dataType).alias(c) for c in SIGHTING_ORDER])
-    agg = polls.groupBy("contract_id").agg(
-        F.min_by(F.struct(*CONTRACT_FIELDS, order.alias(SEEN)), order).alias("first"),
-        F.max("polled_at").alias("last_update"),
-    )
-    rows = agg.select("contract_id", "first.*", F.col("last_update").cast("timestamp_ntz"))
-    return typed_contracts(rows, keep=[SEEN])
+CONTRACTS_TABLE = "contracts"
+FOLD_SCHEMA = flat_schema("fold bigint")
+FOLD_EVERY = 16
+
+
+def _folds(store: TableStore, table: str) -> int:
+    """How often the appended sightings have been folded in; each fold starts a new folder."""
+    return store.read_appended(f"{table}_folds", FOLD_SCHEMA).count()
+
+
+def _appended(store: TableStore, table: str) -> DataFrame:
+    """One row per contract from the sightings appended since the last fold."""
+    rows = store.read_appended(f"{table}_since_{_folds(store, table)}", STATE_SCHEMA)
+    return _merged(rows)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*CONTRACT_FIELDS), SEEN).alias("first")
+    merged = rows.groupBy("contract_id").agg(first, F.max("last_update").alias("last_update"), F.min(SEEN).alias(SEEN))
+    return merged.select("contract_id", "first.*", "last_update", SEEN)
 
 
 def append_polls(store: TableStore, polls: DataFrame, table: str = CONTRACTS_TABLE) -> None:
     """Add the contracts of a batch of polls to the stored sightings."""
-    store.append(table, sightings_batch(polls).select(*STATE_SCHEMA.fieldNames()))
+    batch = sightings_batch(polls).select(*STATE_SCHEMA.fieldNames())
+    store.append(f"{table}_since_{_folds(store, table)}", batch)
+
+
+def fold(store: TableStore, table: str = CONTRACTS_TABLE) -> None:
+    """Merge the appended sightings into the contracts table."""
+    keep_contracts(store, _appended(store, table), table)
+    store.append(f"{table}_folds", store.spark.createDataFrame([(_folds(store, table) + 1,)], FOLD_SCHEMA))
 
 
 def stream_contracts(
@@ -57,11 +64,18 @@ def stream_contracts(
     table: str = CONTRACTS_TABLE,
     available_now: bool = True,
     processing_time: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Start the contracts stream; returns the running query."""
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        append_polls(store, batch, table)
+        if batch_id % fold_every == fold_every - 1:
+            fold(store, table)
+
     writer = (
         contract_stream.writeStream.queryName(f"{table}_stream")
-        .foreachBatch(lambda batch, _batch_id: append_polls(store, batch, table))
+        .foreachBatch(take)
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -72,8 +86,5 @@ def stream_contracts(
 
 
 def read_contracts(store: TableStore, table: str = CONTRACTS_TABLE) -> DataFrame:
-    """The contracts table: one row per contract, from all sightings stored so far."""
-    merged = store.read_appended(table, STATE_SCHEMA).groupBy("contract_id").agg(
-        F.min_by(F.struct(*CONTRACT_FIELDS), SEEN).alias("first"), F.max("last_update").alias("last_update")
-    )
-    return merged.select("contract_id", "first.*", "last_update")
+    """The contracts table: one row per contract, from all sightings so far."""
+    return _merged(store.read_parts(table, STATE_SCHEMA).unionByName(_appended(store, table))).drop(SEEN)
