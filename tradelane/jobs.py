@@ -33,6 +33,7 @@ from tradelane.plans import (
     orders,
     replies,
     reports,
+    scheduling,
     trading,
     wallet,
 )
@@ -484,6 +485,12 @@ def table_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     )
 
 
+def scheduled_loads(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Make the loads of every logged run that is not made yet; return what each run loaded and brought."""
+    feeds = Feeds(spark, root)
+    store = store or fresh_store(spark, "scheduled_loads")
+    return scheduling.scheduled_loads(store, feeds.run_log, feeds.market_feed, feeds.contract_feed, feeds.wallet_feed)
+
 
 def run_log_append(spark: SparkSession, root: str, now: _dt.datetime = _dt.datetime(2026, 11, 15, 12)) -> DataFrame:
     """Add a run at ``now`` (UTC) to the kept run log and return the log with the time between runs."""
