@@ -1,6 +1,9 @@
 """Fetch functions standing in for the market API in tests; their replies are made up."""
 
 import json
+import os
+import tempfile
+import uuid
 
 import pandas as pd
 
@@ -27,3 +30,27 @@ def location_replies(keys: pd.DataFrame) -> pd.DataFrame:
             status.append(200)
             body.append(json.dumps({"name": f"Station {loc}", "system_id": loc // 10}))
     return pd.DataFrame({"status": status, "body": body})
+
+
+# Names the folder of recorded pages; a file, since tasks run in processes with another environment.
+POINTER = os.path.join(tempfile.gettempdir(), f"recorded-pages-{os.getuid()}")
+
+
+def recorded_folder() -> str:
+    with open(POINTER) as file:
+        return file.read()
+
+
+def recorded_page(scope: str, page: int) -> tuple[int, str]:
+    """A recorded page; every call leaves a file in the folder ``calls``."""
+    folder = recorded_folder()
+    with open(os.path.join(folder, "calls", f"{scope}-{page}-{uuid.uuid4().hex}"), "w"):
+        pass
+    with open(os.path.join(folder, f"{scope}-{page}.json")) as file:
+        return 200, file.read()
+
+
+def recorded_counts() -> dict[str, int]:
+    """How many pages of each scope are recorded."""
+    names = [name.removesuffix(".json").split("-") for name in os.listdir(recorded_folder()) if name.endswith(".json")]
+    return {scope: max(int(page) for other, page in names if other == scope) for scope, _ in names}

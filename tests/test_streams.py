@@ -17,6 +17,7 @@ from tradelane.sources.store import TableStore
 from tradelane.sources.tables import table_path
 from tradelane.streaming import contracts as contract_stream
 from tradelane.streaming import ledger as ledger_stream
+from tradelane.streaming import replies as reply_stream
 from tradelane.streaming.sources import feed_stream
 
 
@@ -110,3 +111,35 @@ def test_contract_stream_is_order_free(spark, request, tables):
 def test_stream_pattern_reads_a_single_file(spark, sf001):
     # A landed table that is one file streams the same rows as a batch read.
     assert jobs.wallet_ledger_stream(spark, sf001).count() == jobs.wallet_ledger(spark, sf001).count()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_reply_stream_gives_the_tables_of_one_load(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    replies = pq.read_table(table_path(root, "api_responses"))
+    work = tempfile.mkdtemp(prefix="reply-stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # A fresh object for each run, as after a stop.
+    store = lambda: TableStore(spark, os.path.join(work, "tables"))
+    schema = spark.read.parquet(table_path(root, "api_responses")).schema
+    third = replies.num_rows // 3
+    for name, part in (("late", replies.slice(2 * third)), ("early", replies.slice(0, 2 * third)), ("again", replies.slice(third))):
+        _land(landing, name, part)
+        reply_stream.stream_replies(feed_stream(spark, landing, schema), store(), os.path.join(work, "checkpoint")).awaitTermination()
+
+    loads = {
+        "orders": jobs.order_pages_load, "contracts": jobs.contract_pages_load, "contract_items": jobs.contract_line_pages_load,
+        "ledger": jobs.wallet_pages_load, "history": jobs.history_pages_load,
+    }
+    found = {r["table_name"]: r for r in reply_stream.table_states(store()).collect()}
+    rejected = {r["response_id"] for r in jobs.rejected_replies(spark, root).select("response_id").collect()}
+    assert {r["response_id"] for r in reply_stream.rejects(store()).collect()} == rejected
+    for name, load in loads.items():
+        table = load(spark, root)
+        resources = [resource for resource, of in reply_stream.TABLES.items() if of == name]
+        ids = [r["response_id"] for r in replies.select(["response_id", "resource"]).to_pylist() if r["resource"] in resources]
+        state = found[name]
+        assert (state["replies"], state["rejected"]) == (len(set(ids)), len(set(ids) & rejected))
+        assert (state["row_count"], state["last_update"]) == (table.count(), table.agg({"last_update": "max"}).first()[0])
+    _same(store().read("market_orders"), loads["orders"](spark, root))

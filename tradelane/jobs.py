@@ -40,17 +40,18 @@ from tradelane.plans import (
 from tradelane.schemas import (
     CATALOG_SCHEMA,
     GEOGRAPHY_SCHEMA,
-    HISTORY_SCHEMA,
     ITEM_TYPE_SCHEMA,
     LEDGER_SCHEMA,
     RUN_LOG_SCHEMA,
 )
 from tradelane.operators.merges import insert_new, new_rows, publish_if_clean, replace_by_key
 from tradelane.session import run_folder
+from tradelane.sources import fields
 from tradelane.sources.store import TableStore, merge_batch
 from tradelane.sources.tables import Feeds, table_path
 from tradelane.streaming import contracts as contract_stream
 from tradelane.streaming import ledger as ledger_stream
+from tradelane.streaming import replies as reply_stream
 from tradelane.streaming.sources import feed_stream
 from tradelane.sources.tsv import read_tsv_table, write_tsv_table
 
@@ -296,12 +297,10 @@ def next_order_pages(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def market_history_load(spark: SparkSession, root: str) -> DataFrame:
-    """Write the decoded history partitioned by region; return it."""
+def market_history_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Merge the decoded history into the history table, kept by region; return it."""
     rows, _rejects = history.decode_history(Feeds(spark, root).price_history)
-    store = fresh_store(spark, "market_history")
-    store.replace("market_history", rows, partition_by=["region_id"])
-    return store.read("market_history", HISTORY_SCHEMA).select(*history.HISTORY_COLUMNS)
+    return history.keep_history(store or fresh_store(spark, "market_history"), rows)
 
 
 def market_history_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -337,11 +336,8 @@ def wallet_pages_load(spark: SparkSession, root: str, store: TableStore | None =
 
 
 def history_pages_load(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Take the fetched price history in, write it partitioned by region and return it."""
-    store = store or fresh_store(spark, "history_pages")
-    days = replies.load_history(store, Feeds(spark, root).api_responses)
-    store.replace("market_history", days, partition_by=["region_id"])
-    return store.read("market_history", HISTORY_SCHEMA).select(*history.HISTORY_COLUMNS)
+    """Take the fetched price history into the history table, kept by region, and return it."""
+    return replies.load_history(store or fresh_store(spark, "history_pages"), Feeds(spark, root).api_responses)
 
 
 def rejected_replies(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +345,26 @@ def rejected_replies(spark: SparkSession, root: str) -> DataFrame:
     return replies.rejected_replies(Feeds(spark, root).api_responses)
 
 
+def rejected_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Elements of good replies that no table takes in, with the reason."""
+    return replies.rejected_elements(Feeds(spark, root).api_responses)
+
+
+def flatten_replies(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Write one flat table per resource from all replies; return the fields found, to notice changes in the API."""
+    return fields.flatten_replies(store or fresh_store(spark, "flat_replies"), Feeds(spark, root).api_responses)
+
+
+def live_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Take the recorded replies in as a stream, keep all five market tables current and return their state."""
+    folder = run_folder(spark, "live_tables")
+    store = TableStore(spark, f"{folder}/tables", fresh=True)
+    path = table_path(root, "api_responses")
+    landed = feed_stream(spark, path, spark.read.parquet(path).schema)
+    reply_stream.stream_replies(landed, store, f"{folder}/checkpoint").awaitTermination()
+    return reply_stream.table_states(store)
+
+
 # ---------------------------------------------------------------- books and reports
 
 

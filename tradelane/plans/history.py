@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelane.functions.columns import iso_date, url_query_number, url_region
 from tradelane.operators.dedup import first_per_key
+from tradelane.sources.store import TableStore, merge_batch
 
 HISTORY_KEYS = ("region_id", "type_id", "date")
 HISTORY_COLUMNS = (
@@ -56,5 +57,18 @@ def decode_history(price_history: DataFrame) -> tuple[DataFrame, DataFrame]:
         "volume",
         F.col("fetched_at").alias("last_update"),
     )
-    rows = first_per_key(good, list(HISTORY_KEYS), [F.col("last_update").desc()])
-    return rows, rejects
+    return latest_days(good), rejects
+
+
+def latest_days(rows: DataFrame) -> DataFrame:
+    """One row per region, item and day: the copy fetched last."""
+    return first_per_key(rows, list(HISTORY_KEYS), [F.col("last_update").desc()])
+
+
+def keep_history(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Merge decoded days into the kept history, which has one part per region; return it.
+
+    Only the regions that the batch brought are read and written again.
+    """
+    merge = lambda stored, batch: latest_days(stored.unionByName(batch))
+    return merge_batch(store, "market_history", rows, HISTORY_KEYS, merge, by="region_id")

@@ -7,7 +7,7 @@ as rejects with a reason, to be asked again.
 
 Replies come twice, late and out of order.  Every decoded row therefore keeps
 its ``seen``, its place among all replies, and each table states which place
-wins.  :func:`keep_best` appends a batch's rows only where they beat the stored
+wins.  :func:`keep_best` lets a batch's rows in only where they beat the stored
 copy, so batches may be loaded in any order, or again, with the same result.
 """
 
@@ -25,8 +25,8 @@ from tradelane.plans.history import HISTORY_COLUMNS, HISTORY_KEYS
 from tradelane.plans.orders import ORDER_COLUMNS, ORDER_RECORD_SCHEMA
 from tradelane.plans.wallet import LEDGER_COLUMNS, LEDGER_KEYS
 from tradelane.schemas import flat_schema
-from tradelane.sources.responses import json_records
-from tradelane.sources.store import TableStore
+from tradelane.sources.responses import bad_elements, json_records
+from tradelane.sources.store import TableStore, merge_batch
 
 ORDER_RESOURCES = ("region_orders", "structure_orders")
 RESOURCES = (*ORDER_RESOURCES, "contracts", "contract_items", "wallet", "history")
@@ -96,18 +96,16 @@ def current_orders(replies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- tables that keep what they took in
 
 
-def keep_best(store: TableStore, table: str, batch: DataFrame, keys: Sequence[str], latest: bool = False) -> DataFrame:
-    """Append the batch's rows that beat the stored copy of their key; return the table, one row per key.
+def keep_best(
+    store: TableStore, table: str, batch: DataFrame, keys: Sequence[str], latest: bool = False, by: str | None = None
+) -> DataFrame:
+    """Take in the batch's rows that beat the stored copy of their key; return the table, one row per key.
 
-    The smallest ``seen`` wins, or the greatest with ``latest``.  A row that is
-    stored already never beats itself, so a replay appends nothing.
+    The smallest ``seen`` wins, or the greatest with ``latest``.  Only the parts of
+    the table that the batch has keys in are read and written.
     """
-    seen = F.col("seen").desc() if latest else F.col("seen").asc()
-    stored = store.read_appended(table, batch.schema)
-    both = stored.withColumn("arrived", F.lit(False)).unionByName(batch.withColumn("arrived", F.lit(True)))
-    best = first_per_key(both, keys, [seen, F.col("arrived")])
-    store.append(table, best.where("arrived").drop("arrived"))
-    return first_per_key(store.read_appended(table, batch.schema), keys, [seen])
+    best = lambda rows: first_per_key(rows, keys, [F.col("seen").desc() if latest else F.col("seen").asc()])
+    return merge_batch(store, table, best(batch), keys, lambda stored, new: best(stored.unionByName(new)), by)
 
 
 def contract_sightings(replies: DataFrame) -> DataFrame:
@@ -195,5 +193,17 @@ def history_days(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_history(store: TableStore, replies: DataFrame) -> DataFrame:
-    """Add a batch's days; return the history, the copy fetched last per region, item and day."""
-    return keep_best(store, "history_days", history_days(replies)[0], HISTORY_KEYS, latest=True).select(*HISTORY_COLUMNS)
+    """Add a batch's days; return the history, the copy fetched last per region, item and day.
+
+    The table has one part per region, and a batch leaves the files of other regions as they are.
+    """
+    days = history_days(replies)[0].where("region_id IS NOT NULL")
+    return keep_best(store, "market_history", days, HISTORY_KEYS, latest=True, by="region_id").select(*HISTORY_COLUMNS)
+
+
+def rejected_elements(replies: DataFrame) -> DataFrame:
+    """Elements of good replies that no table takes in: those that are no records, and days without a valid item or date."""
+    known = replies.where(F.col("resource").isin(*RESOURCES))
+    broken = bad_elements(known, ["response_id", "resource"]).withColumn("reason", F.lit("not_a_record"))
+    days = history_days(replies)[1].select("response_id", F.lit("history").alias("resource"), "pos", F.col("date").alias("element"), "reason")
+    return broken.unionByName(days)

@@ -1,10 +1,13 @@
 """Fetching API responses on the executors, with a fetch function the caller supplies.
 
-Two shapes of request cover the API:
+Three shapes of request cover the API:
 
 * a paged collection (market orders of a region, public contracts): every page
   of every scope is read by :class:`PagedSource`, a Python data source whose
   input partitions are page ranges, so pages are fetched in parallel tasks;
+* a collection that keeps growing is read as a stream (:func:`stream_pages`).  The
+  query's checkpoint remembers the last page of every scope, so a query that was
+  stopped goes on with the first page it has not loaded;
 * one request per key (item types, locations, history per region and item):
   :func:`keyed_lookup` spreads the keys over a fixed number of partitions and
   calls the fetch function on Arrow batches of keys with ``mapInPandas``.
@@ -14,6 +17,8 @@ only asks for each request once per task attempt.  A lazy plan would fetch
 again on every action and task retry, so :func:`land` writes the responses
 once and later steps read the landed copy.  The number of partitions bounds
 how many requests run at the same time.
+
+Filters on scope and page decide which pages are fetched at all.
 """
 
 from __future__ import annotations
@@ -25,8 +30,23 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
+
+from tradelane.sources.responses import request_urls
 
 PAGE_RESPONSE_SCHEMA = T.StructType(
     [
@@ -61,26 +81,73 @@ class PageRange(InputPartition):
         self.last = last
 
 
+def page_ranges(first: dict[str, int], last: dict[str, int], size: int) -> list[PageRange]:
+    """Each scope's pages from after ``first`` to ``last``, cut into ranges; a scope with no pages yields nothing."""
+    out = []
+    for scope, n in sorted(last.items()):
+        for start in range(first.get(scope, 0) + 1, n + 1, size):
+            out.append(PageRange(scope, start, min(n, start + size - 1)))
+    return out
+
+
+def fetched(fetch_path: str, partition: PageRange) -> Iterator[tuple]:
+    """The replies to one range of pages."""
+    fetch = load_function(fetch_path)
+    for page in range(partition.first, partition.last + 1):
+        status, body = fetch(partition.scope, page)
+        yield (partition.scope, page, status, body, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+
+
 class PagedReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.fetch_path = options["fetch"]
         self.pages = {str(k): int(v) for k, v in json.loads(options["pages"]).items()}
+        self.first = 1
         self.per_partition = int(options.get("pagesPerPartition", "10"))
 
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        """Narrow scopes and pages by the filters; gives back those that Spark still has to apply."""
+        for f in filters:
+            column, value = getattr(f, "attribute", None), getattr(f, "value", None)
+            if column == ("scope",) and isinstance(f, (EqualTo, In)):
+                wanted = {value} if isinstance(f, EqualTo) else set(value)
+                self.pages = {scope: n for scope, n in self.pages.items() if scope in wanted}
+            elif column == ("page",) and isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual, LessThan, LessThanOrEqual)):
+                if not isinstance(f, (LessThan, LessThanOrEqual)):
+                    self.first = max(self.first, value + isinstance(f, GreaterThan))
+                if not isinstance(f, (GreaterThan, GreaterThanOrEqual)):
+                    last = value - isinstance(f, LessThan)
+                    self.pages = {scope: min(n, last) for scope, n in self.pages.items()}
+            else:
+                yield f
+
     def partitions(self) -> list[PageRange]:
-        """Each scope's pages 1..n cut into ranges; a scope with no pages yields nothing."""
-        out = []
-        for scope, n in sorted(self.pages.items()):
-            for first in range(1, n + 1, self.per_partition):
-                out.append(PageRange(scope, first, min(n, first + self.per_partition - 1)))
-        return out
+        return page_ranges(dict.fromkeys(self.pages, self.first - 1), self.pages, self.per_partition)
+
+    def read(self, partition: PageRange | None) -> Iterator[tuple]:
+        # Without any partition, Spark still reads once.
+        return fetched(self.fetch_path, partition) if partition else iter(())
+
+
+class PagedStreamReader(DataSourceStreamReader):
+    """Offsets are the number of pages of every scope, as the ``counts`` function tells them."""
+
+    def __init__(self, options: dict[str, str]):
+        self.fetch_path = options["fetch"]
+        self.counts_path = options["counts"]
+        self.per_partition = int(options.get("pagesPerPartition", "10"))
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        return {str(scope): int(n) for scope, n in load_function(self.counts_path)().items()}
+
+    def partitions(self, start: dict, end: dict) -> list[PageRange]:
+        return page_ranges(start, end, self.per_partition)
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        fetch = load_function(self.fetch_path)
-        for page in range(partition.first, partition.last + 1):
-            status, body = fetch(partition.scope, page)
-            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (partition.scope, page, status, body, now)
+        return fetched(self.fetch_path, partition)
 
 
 class PagedSource(DataSource):
@@ -88,7 +155,8 @@ class PagedSource(DataSource):
 
     Options: ``fetch`` names a function ``(scope, page) -> (status, body)`` as
     ``'package.module:function'``; ``pages`` is a JSON object of each scope's page
-    count; ``pagesPerPartition`` (default 10) sizes the tasks.
+    count; ``pagesPerPartition`` (default 10) sizes the tasks.  As a stream,
+    ``counts`` names a function ``() -> {scope: pages}`` instead.
     """
 
     @classmethod
@@ -101,10 +169,17 @@ class PagedSource(DataSource):
     def reader(self, schema: T.StructType) -> DataSourceReader:
         return PagedReader(self.options)
 
+    def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
+        return PagedStreamReader(self.options)
+
 
 def read_pages(spark, fetch: str, pages: dict[str, int], pages_per_partition: int = 10) -> DataFrame:
-    """Read every page of every scope; ``pages`` maps each scope to its page count."""
+    """Read every page of every scope; ``pages`` maps each scope to its page count.
+
+    Lets Spark pass filters to Python data sources, which it does not do by itself.
+    """
     spark.dataSource.register(PagedSource)
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return (
         spark.read.format(PagedSource.name())
         .option("fetch", fetch)
@@ -114,6 +189,25 @@ def read_pages(spark, fetch: str, pages: dict[str, int], pages_per_partition: in
     )
 
 
+def stream_pages(spark, fetch: str, counts: str, pages_per_partition: int = 10) -> DataFrame:
+    """A streaming DataFrame of the pages that every scope gains; each page is fetched once."""
+    spark.dataSource.register(PagedSource)
+    reader = spark.readStream.format(PagedSource.name()).option("fetch", fetch).option("counts", counts)
+    return reader.option("pagesPerPartition", str(pages_per_partition)).load()
+
+
+def as_replies(pages: DataFrame, resource: str, url_template: str) -> DataFrame:
+    """Fetched pages with the tags that the market tables are loaded by (:mod:`tradelane.plans.replies`).
+
+    All pages fetched within one hour count as one poll.  ``url_template`` takes the scope and the page.
+    """
+    return pages.select(
+        F.xxhash64(F.lit(resource), "scope", "page", "fetched_at").alias("response_id"), F.lit(resource).alias("resource"),
+        F.col("scope").cast("long").alias("scope_id"), "page", request_urls(url_template, "scope", "page").alias("request_url"), "status", "body",
+        F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("polled_at"), "fetched_at",
+    )
+
+
 def keyed_lookup(
     keys: DataFrame,
     fetch: Callable[[pd.DataFrame], pd.DataFrame],

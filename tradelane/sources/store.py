@@ -215,25 +215,27 @@ class TableStore:
 
 
 def merge_batch(
-    store: TableStore, table: str, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
+    store: TableStore, table: str, batch: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame],
+    by: str | None = None,
 ) -> DataFrame:
     """Merge a batch into a kept table and return the table.
 
     ``merge(stored, batch)`` gives the new state of the keys in both.  It is called
     with the stored rows of the buckets that the batch has keys in; the other
-    buckets are neither read nor written.  The batch has one row per key.
+    buckets are neither read nor written.  The batch has one row per key.  With
+    ``by``, a whole-number key column without nulls, its values are the parts of
+    the table instead of hash buckets.
     """
     schema = batch.schema
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(store.buckets)).cast("int")
-    placed = batch.withColumn(BUCKET, bucket)
+    placed = lambda rows: rows if by else rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(store.buckets)).cast("int"))
+    part = by or BUCKET
     if not store.parts(table):
-        store.replace_parts(table, placed, BUCKET)
+        store.replace_parts(table, placed(batch), part)
         return store.read_parts(table, schema)
-    placed = placed.persist()
+    batch = batch.persist()
     try:
-        touched = [bucket for (bucket,) in placed.select(BUCKET).distinct().collect()]
-        merged = merge(store.read_parts(table, schema, touched), placed.drop(BUCKET))
-        store.replace_parts(table, merged.withColumn(BUCKET, bucket), BUCKET)
+        touched = [value for (value,) in placed(batch).select(part).distinct().collect()]
+        store.replace_parts(table, placed(merge(store.read_parts(table, schema, touched), batch)), part)
     finally:
-        placed.unpersist()
+        batch.unpersist()
     return store.read_parts(table, schema)
