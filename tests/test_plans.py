@@ -31,11 +31,16 @@ def test_snapshot_reads_only_the_newest_poll(spark, sf001):
     assert "row_number(), 1, Partial" in plan
 
 
+def _lifecycle_state(spark, root):
+    polls = spark.createDataFrame([], orders.POLL_SCHEMA)
+    return orders.lifecycle_state(Feeds(spark, root).market_feed, polls.union(polls))
+
+
 def test_order_lifecycle_shuffles_the_feed_once(spark, sf001):
-    plan = plan_text(orders.order_lifecycle(Feeds(spark, sf001).market_feed))
-    scan_side = plan.split("== Subqueries ==")[0]
-    assert scan_side.count("Exchange") == 1
-    assert "hashpartitioning(order_id" in scan_side
+    plan = plan_text(orders.order_lifecycle(_lifecycle_state(spark, sf001)))
+    # The few polls may be broadcast; only the feed itself is shuffled.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "hashpartitioning(order_id" in plan
 
 
 def test_contract_lines_are_reduced_on_their_whole_key(spark, sf001):
@@ -106,7 +111,7 @@ def test_jobs_run_without_python_rows_or_pairings(spark, sf001):
         reports.import_bid_to_ask(snapshot, catalog, directory),
         reports.import_ask_to_ask(snapshot, catalog, directory),
         reports.type_bid_summary(snapshot, catalog, directory),
-        orders.order_lifecycle(feeds.market_feed),
+        orders.order_lifecycle(_lifecycle_state(spark, sf001)),
         contract_batch(feeds.contract_feed),
         contracts.line_batch(feeds.contract_feed, feeds.contract_lines),
         wallet.ledger_batch(feeds.wallet_feed),

@@ -136,8 +136,9 @@ def lifecycle_state(market_feed: DataFrame, polls: DataFrame) -> DataFrame:
     # Greater is later; within a poll, a lower place wins.
     last_seen = F.struct("polled_at", *[(-F.col(f"place.{c}")).alias(c) for c in SIGHTING_ORDER])
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
+    # A poll every five minutes makes 100,000 rows of 16 bytes a year.
     per_word = (
-        per_poll.join(polls, "polled_at")
+        per_poll.join(F.broadcast(polls), "polled_at")
         .withColumns({"seen": seen, "last_seen": last_seen})
         .groupBy("order_id", F.expr("number div 64").alias("word"))
         .agg(
