@@ -54,11 +54,9 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every page by site rules, then by rules mined from the labelled pages."""
+    """Allow or block every page by site rules, then by rules mined from the pages that the site rules judge."""
     pages = spark.read.parquet(table_path(root, "pages")).select("page_id", "url")
-    labels = spark.read.parquet(table_path(root, "labels"))
-    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", (F.col("quality") == 0).alias("bad"))
-    judged = url_rules.judge_urls(pages, url_rules.mine_rules(labelled))
+    judged = url_rules.judge_urls(pages, url_rules.mine_rules(url_rules.judged_by_site(pages)))
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

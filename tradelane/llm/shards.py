@@ -59,8 +59,10 @@ def sharded(docs: DataFrame, shards: int, text: str = "text", seed: int = 17) ->
     """Shuffled rows with ``shard`` (from 0) and ``slot``, gapless in each shard.
 
     Shards differ by one row at most.  Write the result partitioned by ``shard``.
+    Columns named ``bucket``, ``place``, ``shard`` or ``slot`` are replaced or left out; all others stay.
     """
-    rows = shuffled(docs, text, seed)
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("bucket", "place", "shard", "slot")]
+    rows = shuffled(docs, text, seed).select(F.struct(*own).alias("row"), "bucket", "place")
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n"))
     # One row per bucket.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -69,4 +71,4 @@ def sharded(docs: DataFrame, shards: int, text: str = "text", seed: int = 17) ->
     placed = rows.join(starts, "bucket").withColumn("rank", F.col("base") + F.col("place"))
     placed = placed.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV {max(total, 1)} AS int)"))
     first = F.expr(f"(shard * {total}L + {shards - 1}) DIV {shards}")
-    return placed.withColumn("slot", F.col("rank") - first).drop("bucket", "place", "base", "rank")
+    return placed.select("row.*", "shard", (F.col("rank") - first).alias("slot"))

@@ -59,6 +59,12 @@ def site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def judged_by_site(pages: DataFrame, site_rules: Sequence[SiteRule] = SITE_RULES) -> DataFrame:
+    """``url`` and ``bad`` of the pages that a site rule fits: labels from which rules for other sites can be learnt."""
+    verdict = site_rule(*host_and_path(F.col("url")), site_rules)["verdict"]
+    return pages.select("url", (verdict == "block").alias("bad")).where("bad IS NOT NULL")
+
+
 def url_tokens(url: Column) -> Column:
     """Distinct lower-case words of a URL; numbers say nothing about a site and are left out."""
     words = F.split(F.translate(F.coalesce(url, F.lit("")), UPPER, LOWER), "[^a-z0-9]+")
@@ -127,14 +133,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, site_rules: Sequence[SiteRule
     A site rule decides where one fits; elsewhere a mined rule blocks, and all
     other pages are allowed.  Columns of these names in ``pages`` are replaced.
     """
-    own = {"host", "path", "rule", "verdict"}
+    own = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = host_and_path(F.col("url"))
-    judged = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in own], host.alias("host"), path.alias("path"))
-    judged = judged.withColumn("site", site_rule(F.col("host"), F.col("path"), site_rules))
-    blocked = matched_urls(pages, rules).withColumn("mined", F.lit("block"))
-    return (
-        judged.join(blocked, "url", "left")
-        .withColumn("rule", F.col("site.rule"))
-        .withColumn("verdict", F.coalesce("site.verdict", "mined", F.lit("allow")))
-        .drop("site", "mined")
-    )
+    judged = pages.select(F.struct(*own).alias("row"), host.alias("host"), path.alias("path"), site_rule(host, path, site_rules).alias("site"))
+    blocked = matched_urls(pages, rules).select(F.col("url").alias("blocked_url"))
+    verdict = F.coalesce("site.verdict", F.when(F.col("blocked_url").isNotNull(), "block").otherwise("allow"))
+    joined = judged.join(blocked, F.col("row.url") == F.col("blocked_url"), "left")
+    return joined.select("row.*", "host", "path", F.col("site.rule").alias("rule"), verdict.alias("verdict"))
