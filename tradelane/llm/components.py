@@ -32,7 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
     folder, so the plan stays short and lost executors cost one round.
     """
     a, b = edges.columns
-    now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
+    # Written first, since each step reads the edges several times and finding them may be costly.
+    now = staged(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct(), "edges")
     seen = None
     while True:
         now = staged(_star(_star(now, False), True), "components")
