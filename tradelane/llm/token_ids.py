@@ -27,7 +27,7 @@ PLAIN = re.compile(r"[\t\n\r -&(-~]*")
 RUNS = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
 CACHE_WORDS = 100_000
 CACHE_RUNS = 100_000
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -58,6 +58,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.sign = self.tokenizer.encode("*", add_special_tokens=False).ids[-1]
         self.known: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
@@ -65,26 +66,26 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def _letters(self, runs: list[str]) -> list[bytes]:
-        """Ids of runs of letters, encoded many at a time with a sign before each."""
+    def _joined(self, runs: list[str]) -> list[bytes]:
+        """Ids of runs of letters or of digits, encoded many at a time with a sign before each."""
         found = []
         for at in range(0, len(runs), 1000):
-            part = runs[at : at + 1000]
-            encoding = self.tokenizer.encode("*" + "*".join(part), add_special_tokens=False)
+            # One text at a time, since the library's results take far more memory than the ids.
+            (encoding,) = self.tokenizer.encode_batch_fast(["*" + "*".join(runs[at : at + 1000])], add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4")
-            # Signs are the words 0, 2, 4 and so on, runs those between them.
-            edges = np.searchsorted(np.array(encoding.word_ids), np.arange(2 * len(part) + 1)).tolist()
+            # Neither letters nor digits give the sign's id.
+            edges = np.append(np.flatnonzero(ids == self.sign), len(ids)).tolist()
             whole = ids.tobytes()
-            found += [whole[4 * a : 4 * b] for a, b in zip(edges[1::2], edges[2::2])]
+            found += [whole[4 * a + 4 : 4 * b] for a, b in zip(edges, edges[1:])]
         return found
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words that are not in the cache, each with the space before it."""
         cut = [RUNS.findall(w) if PLAIN.fullmatch(w) else (w,) for w in words]
         new = {run for runs in cut for run in runs if run not in self.runs}
-        letters = [run for run in new if run.isascii() and run[-1:].isalpha() and run.lstrip(" ").isalpha()]
-        others = list(new.difference(letters))
-        fresh = dict(zip(letters, self._letters(letters)))
+        plain = [run for run in new if run.isascii() and run[-1:].isalnum() and run.lstrip(" ").isalnum()]
+        others = list(new.difference(plain))
+        fresh = dict(zip(plain, self._joined(plain)))
         fresh.update(zip(others, self._ids(others)) if others else ())
         ids = [b"".join([fresh[r] if r in fresh else self.runs[r] for r in runs]) for runs in cut]
         if len(self.runs) < CACHE_RUNS:  # frequent words come early, so a full cache stays as it is
