@@ -117,6 +117,8 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     return left.select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A passage may end inside a character.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
