@@ -119,9 +119,9 @@ def lifecycle_state(market_feed: DataFrame, polls: DataFrame) -> DataFrame:
     (feed_rank, page, pos).  ``polls`` is the set of polls that listed the order:
     a bit for each poll number, 64 to a map entry.
 
-    The rows are shuffled once, by ``order_id``.  All aggregation levels run on
+    The rows are shuffled once, by ``order_id``.  Both aggregation levels run on
     that partitioning without another exchange: per order and poll, keeping the
-    poll's lowest sighting, then per 64 polls, then per order.  An order appears
+    poll's lowest sighting, then per order.  An order appears
     at most a few times per poll, so grouping by order alone cannot concentrate a
     large share of the rows.
     """
@@ -135,24 +135,19 @@ def lifecycle_state(market_feed: DataFrame, polls: DataFrame) -> DataFrame:
     seen = F.struct("polled_at", "place.*")
     # Greater is later; within a poll, a lower place wins.
     last_seen = F.struct("polled_at", *[(-F.col(f"place.{c}")).alias(c) for c in SIGHTING_ORDER])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("number") % 64).cast("int"))
     # A poll every five minutes makes 100,000 rows of 16 bytes a year.
-    per_word = (
-        per_poll.join(F.broadcast(polls), "polled_at")
-        .withColumns({"seen": seen, "last_seen": last_seen})
-        .groupBy("order_id", F.expr("number div 64").alias("word"))
-        .agg(
-            F.min_by("first", "seen").alias("first"), F.min("seen").alias("first_seen"),
-            F.max_by("volume_remain", "last_seen").alias("volume_remain"), F.max("last_seen").alias("last_seen"),
-            F.bit_or(bit).alias("bits"),
-        )
-    )
-    state = per_word.groupBy("order_id").agg(
-        F.min_by("first", "first_seen").alias("first"), F.min("first_seen").alias("first_seen"),
+    numbered = per_poll.join(F.broadcast(polls), "polled_at").withColumns({"seen": seen, "last_seen": last_seen})
+    per_order = numbered.groupBy("order_id").agg(
+        F.min_by("first", "seen").alias("first"), F.min("seen").alias("first_seen"),
         F.max_by("volume_remain", "last_seen").alias("volume_remain"), F.max("last_seen").alias("last_seen"),
-        F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("polls"),
+        F.collect_list("number").alias("numbers"),
     )
-    return state
+    word = lambda number: F.floor(number / 64).cast("long")
+    bit = lambda number: F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+    in_word = lambda w: F.filter("numbers", lambda number: word(number) == w)
+    bits = lambda w: F.reduce(in_word(w), F.lit(0).cast("long"), lambda all_bits, number: all_bits.bitwiseOR(bit(number)))
+    words = F.array_distinct(F.transform("numbers", word))
+    return per_order.withColumn("polls", F.map_from_entries(F.transform(words, lambda w: F.struct(w, bits(w))))).drop("numbers")
 
 
 def merge_lifecycles(stored: DataFrame, batch: DataFrame) -> DataFrame:

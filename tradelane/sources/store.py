@@ -200,14 +200,20 @@ class TableStore:
         version = self._new_version()
         path = f"{self.root}/{table}/v={version}"
         df.hint("rebalance", by).write.partitionBy(by).parquet(path)
-        brought = self.spark.read.schema(df.schema).parquet(path).select(by).distinct()
-        entries = [(table, version, f"{path}/{by}={part}", part) for (part,) in brought.collect()]
+        # The names of the written folders tell the parts, without reading any file.
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        brought = sorted({int(file.rsplit(f"/{by}=", 1)[1].split("/")[0]) for file in files if f"/{by}=" in file})
+        entries = [(table, version, f"{path}/{by}={part}", part) for part in brought]
         self.spark.createDataFrame(entries, PART_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_parts")
         self._replaced.setdefault(table, {}).update({part: folder for _, _, folder, part in entries})
 
     def read_parts(self, table: str, schema: T.StructType, parts: Sequence[int] | None = None) -> DataFrame:
         """A table kept in parts, or only some ``parts`` of it; empty if there are none."""
         folders = [folder for part, folder in sorted(self.parts(table).items()) if parts is None or part in parts]
+        versions = {folder.rpartition("/")[0] for folder in folders}
+        if parts is None and len(versions) == 1:
+            # All from one write, so its folder is listed once.
+            folders = list(versions)
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)
