@@ -220,7 +220,37 @@ def test_decontamination_finds_very_short_items_word_for_word(spark):
     docs = spark.createDataFrame(list(enumerate(f"start {t}, end" for t in items + changed)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, t) for t in [*items, "", "?"]], "item_id long, text string")
     found = decontamination.contaminated(docs, benchmark).collect()
-    assert sorted(tuple(r) for r in found) == sorted((n - 1, None, 1, n, n) for n in range(1, 9))
+    assert sorted(tuple(r) for r in found) == sorted((n - 1, None, 1, n, n, 1, n) for n in range(1, 9))
+
+
+def test_decontamination_of_a_text_that_repeats_one_word(spark):
+    texts = ["la " * 100_000, "la " * 20 + "so " * 30 + "la " * 14, "la la la"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "la " * 15), (1, "la " * 15)], "item_id long, text string")
+    found = decontamination.contaminated(docs.union(docs), benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0, 15, 15, 0, 100_000), (1, 1, 0, 15, 15, 0, 23), (1, 1, 49, 15, 14, 47, 17)]
+
+
+def test_decontamination_against_every_alignment(spark):
+    words = [f"w{i}" for i in range(12)]
+    items = [list(rng.choice(words, n)) for n in (9, 14, 20, 33)]
+    texts = []
+    for k in range(40):
+        copy = [w if rng.random() > 0.12 else "other" for w in items[k % 4]]
+        texts.append([*rng.choice(words, k), *copy, *rng.choice(words, 5), *(copy if k % 3 else ())])
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for shift in range(1 - len(item), len(text)):
+                same = [text[shift + k] == w if 0 <= shift + k < len(text) else None for k, w in enumerate(item)]
+                spans = ((a, b) for a in range(len(item)) for b in range(a + min(13, len(item)), len(item) + 1))
+                if any(None not in same[a:b] and 5 * sum(same[a:b]) >= 4 * (b - a) for a, b in spans):
+                    expected.add((d, i))
+    found = decontamination.contaminated(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"),
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
 
 
 def test_a_seed_fits_between_replaced_words():

@@ -4,7 +4,9 @@ A spaced seed hashes only the words that its mask selects, so a changed word
 under a gap does not hide a match.  Hashes of the documents pass a fixed-size
 Bloom filter of the benchmark's hashes before they are joined to them exactly.
 Around each hit the whole item is laid over the document word by word, and an
-overlap counts if at most one word in five was replaced.
+overlap counts if at most one word in five was replaced.  Stretches around hits
+are compared once however many documents hold them, and in blocks, so the work
+grows with the length of a text even where it repeats one word.
 
 Words are runs of ASCII letters and digits and of characters beyond ASCII, in
 lower case.
@@ -13,11 +15,12 @@ lower case.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelane.llm.staging import staged
@@ -31,6 +34,8 @@ SHORT = len(MASKS[0])
 EXACT_BELOW = 9
 # Words of context kept on each side of a hit; an overlap has hits closer than this.
 REACH = 64
+# An item is laid over this many places of a stretch at a time.
+BLOCK = 4096
 FILTER_BITS = 24
 WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -56,24 +61,24 @@ def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """All seed hashes of the benchmark: gram, item, body, place, and ``short``, the words of an item that is below any mask."""
+    """All seed hashes of the benchmark: gram, item, body, place and ``size``, the item's number of words."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, body, text in zip(batch["item"], batch["body"], batch["text"].to_pylist()):
                 codes = word_codes(text)
-                short = len(codes) if len(codes) < SHORT else 0
-                for mask in ["1" * short] if short else MASKS:
+                size = len(codes)
+                for mask in ["1" * size] if 0 < size < SHORT else MASKS:
                     grams = seed_hashes(codes, mask).view(np.int64)
                     n = len(grams)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(grams), pa.array([item.as_py()] * n, item.type), pa.array([body.as_py()] * n, pa.int64()),
-                         pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, short, np.int32))],
-                        names=["gram", "item", "body", "place", "short"],
+                         pa.array(np.arange(n, dtype=np.int32)), pa.array(np.full(n, size, np.int32))],
+                        names=["gram", "item", "body", "place", "size"],
                     )
 
     kind = items.schema["item"].dataType.simpleString()
-    return items.mapInArrow(hashes, f"gram long, item {kind}, body long, place int, short int").distinct()
+    return items.mapInArrow(hashes, f"gram long, item {kind}, body long, place int, size int").distinct()
 
 
 def _bloom(seeds: DataFrame) -> np.ndarray:
@@ -92,7 +97,7 @@ def _bloom(seeds: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, bloom: np.ndarray, short: list[int]) -> DataFrame:
-    """Stretches of documents around possible hits, with their words.
+    """Stretches of documents around possible hits, with their words and a hash of their contents.
 
     Hits of items of ``short`` words need no words around them: they are the
     overlap.  Those of a document form one row without words.
@@ -134,14 +139,16 @@ def _regions(docs: DataFrame, bloom: np.ndarray, short: list[int]) -> DataFrame:
                     words.append(codes[start : int(at[part[-1]]) + SPAN + REACH].tobytes())
                     grams.append(gram[part])
                     places.append(at[part] - start)
+            # The hits follow from the words, but for items without words around them.
+            stretch = [blake2b(w + p.tobytes() + g.tobytes(), digest_size=16).digest() for w, p, g in zip(words, places, grams)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"].take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(words, pa.binary()),
-                 pa.array(grams, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
-                names=["doc", "start", "words", "grams", "places"],
+                [batch["doc"].take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(stretch, pa.binary()),
+                 pa.array(words, pa.binary()), pa.array(grams, pa.list_(pa.int64())), pa.array(places, pa.list_(pa.int64()))],
+                names=["doc", "start", "stretch", "words", "grams", "places"],
             )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInArrow(scan, f"doc {kind}, start long, words binary, grams array<long>, places array<long>")
+    return docs.mapInArrow(scan, f"doc {kind}, start long, stretch binary, words binary, grams array<long>, places array<long>")
 
 
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -166,44 +173,82 @@ def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, in
     return first + int(equal[begin]), int(equal[best] - equal[begin]) + 1, best - begin + 1
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """Overlaps of an item that share words as one: the best of them, and the words from the first to the last."""
+    own = Window.partitionBy("stretch", "item", "body").orderBy("low", "high")
+    before = F.max("high").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    apart = found.withColumn("apart", F.coalesce(F.col("low") >= before, F.lit(True)).cast("int"))
+    return apart.withColumn("island", F.sum("apart").over(own)).groupBy("stretch", "item", "body", "island").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"),
+        F.max(F.struct("equal", (-F.col("first")).alias("early"), "n")).alias("best"),
+    )
+
+
 def contaminated(
     docs: DataFrame, benchmark: DataFrame, min_words: int = 13, id: str = "doc_id", text: str = "text",
     item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
-    """Overlaps of documents with benchmark items: id, item_id, first_word, n_words, n_equal.
+    """Overlaps of documents with benchmark items: id, item_id, first_word, n_words, n_equal, covered_from, covered_words.
 
     An overlap needs ``min_words`` words, or all words of a shorter item.  Items
-    of fewer than nine words match only without replaced words.  Texts that are
-    null or hold no word never match.  Repeated rows give each overlap once.
+    of fewer than nine words match only without replaced words.  Where an item
+    fits at several places that share words, the one with most equal words is
+    returned, and ``covered_from`` and ``covered_words`` tell what all of them
+    cover.  Texts that are null or hold no word never match.  Repeated rows give
+    each overlap once.
     """
     items = benchmark.select(F.col(item_id).alias("item"), F.col(item_text).alias("text"), F.xxhash64(item_text).alias("body"))
     seeds = staged(_seeds(items), "seeds")
-    short = sorted(r["short"] for r in seeds.where("short > 0").select("short").distinct().collect())
-    regions = _regions(docs.select(F.col(id).alias("doc"), F.col(text).alias("text")), _bloom(seeds), short)
-    hits = regions.select("doc", "start", "words", F.explode(F.arrays_zip("grams", "places")).alias("hit"))
-    shifts = hits.join(seeds, F.col("hit.grams") == F.col("gram")).select(
-        "doc", "start", "words", "item", "body", (F.col("hit.places") - F.col("place")).alias("shift")
-    ).distinct()
+    short = sorted(r["size"] for r in seeds.where(F.col("size") < SHORT).select("size").distinct().collect())
+    regions = staged(_regions(docs.select(F.col(id).alias("doc"), F.col(text).alias("text")), _bloom(seeds), short), "stretches")
+    stretches = regions.dropDuplicates(["stretch"])
+    hits = stretches.select("stretch", F.explode(F.arrays_zip("grams", "places")).alias("hit"))
+    shift = F.col("hit.places") - F.col("place")
+    shifts = hits.join(seeds, F.col("hit.grams") == F.col("gram")).groupBy(
+        "stretch", "item", "body", "size", F.floor(shift / BLOCK).alias("block")
+    ).agg(F.collect_set(shift).alias("shifts"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, out = [], []
-            for i, (start, words, shift, item) in enumerate(zip(*(batch[c].to_pylist() for c in ("start", "words", "shift", "text")))):
-                item = word_codes(item)
-                if len(item) < SHORT:
-                    first, n, equal = shift, len(item), len(item)
-                else:
-                    first, n, equal = overlap(np.frombuffer(words, np.uint32), item, shift)
-                if n >= min(min_words, len(item)) and (n == equal or len(item) >= EXACT_BELOW):
-                    rows.append(i)
-                    out.append((start + first, n, equal))
-            kept = batch.select(["doc", "item"]).take(pa.array(rows, pa.int64()))
-            columns = zip(*out) if out else [()] * 3
-            yield pa.RecordBatch.from_arrays([*kept.columns, *(pa.array(c, pa.int64()) for c in columns)], names=["doc", "item", "first_word", "n_words", "n_equal"])
+            for i, (begin, words, shifts, text) in enumerate(zip(*(batch[c].to_pylist() for c in ("begin", "words", "shifts", "text")))):
+                words, item, last = np.frombuffer(words, np.uint32), word_codes(text), None
+                for shift in sorted(shifts):
+                    if len(item) < SHORT:
+                        first, n, equal = shift, len(item), len(item)
+                    else:
+                        first, n, equal = overlap(words, item, shift - begin)
+                        first += begin
+                    if n < min(min_words, len(item)) or (n != equal and len(item) < EXACT_BELOW):
+                        continue
+                    if last and last[0] <= first < last[1]:
+                        last[1] = max(last[1], first + n)
+                        if equal > last[4]:
+                            last[2:] = first, n, equal
+                    else:
+                        last = [first, first + n, first, n, equal]
+                        rows.append(i)
+                        out.append(last)
+            kept = batch.select(["stretch", "item", "body"]).take(pa.array(rows, pa.int64()))
+            columns = zip(*out) if out else [()] * 5
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, *(pa.array(c, pa.int64()) for c in columns)],
+                names=["stretch", "item", "body", "low", "high", "first", "n", "equal"],
+            )
 
-    kinds = f"doc {docs.schema[id].dataType.simpleString()}, item {benchmark.schema[item_id].dataType.simpleString()}"
     # The text tells items with a null or repeated id apart.
-    texts = items.withColumnsRenamed({"item": "name", "body": "own"})
-    pairs = shifts.join(texts, F.col("item").eqNullSafe(F.col("name")) & (F.col("body") == F.col("own"))).select("doc", "item", "start", "words", "shift", "text")
-    found = pairs.mapInArrow(verify, f"{kinds}, first_word long, n_words long, n_equal long").distinct()
-    return found.withColumnsRenamed({"doc": id, "item": "item_id"})
+    texts = items.distinct().withColumnsRenamed({"item": "name", "body": "own"})
+    pairs = shifts.join(texts, F.col("item").eqNullSafe(F.col("name")) & (F.col("body") == F.col("own")))
+    begin = F.greatest(F.col("block") * BLOCK, F.lit(0))
+    # Only the words that the item can lie over at these places.
+    part = F.expr(f"substring(words, int(4 * begin + 1), int(4 * ((block + 1) * {BLOCK} + size - begin)))")
+    laid = pairs.withColumn("begin", begin).join(stretches.select("stretch", "words"), "stretch").select(
+        "stretch", "item", "body", "begin", part.alias("words"), "shifts", "text"
+    )
+    kind = benchmark.schema[item_id].dataType.simpleString()
+    found = _merged(laid.mapInArrow(verify, f"stretch binary, item {kind}, body long, low long, high long, first long, n long, equal long"))
+    return regions.select("doc", "start", "stretch").join(found, "stretch").select(
+        F.col("doc").alias(id), F.col("item").alias("item_id"), (F.col("start") - F.col("best.early")).alias("first_word"),
+        F.col("best.n").alias("n_words"), F.col("best.equal").alias("n_equal"),
+        (F.col("start") + F.col("low")).alias("covered_from"), (F.col("high") - F.col("low")).alias("covered_words"),
+    ).distinct()
