@@ -1,14 +1,13 @@
-"""Token ids of whole texts, encoded word by word through a cache.
+"""Token ids of whole texts, encoded run by run through a cache.
 
-Most words of a corpus repeat, so each distinct word is encoded once per
-Python worker.  A text may be cut before any space that a non-space character
-follows: neither byte-level nor white-space-dropping BPE joins symbols across
-such a place.  Texts that hold a special token's string are encoded whole.
+Both kinds of BPE split a text into runs of letters, of digits, of signs and of
+white space before they merge symbols.  Runs repeat far more than texts, so each
+is encoded once and then looked up.
 
-Words come with many endings ("end", "end.", "end,\\nThe"), so a new word is put
-together from its runs of letters, digits and signs, which repeat far more.
-Only plain ASCII words without an apostrophe are cut so; in them, both kinds of
-BPE split at exactly these places.
+Where a run ends depends on the tokenizer for apostrophes and for characters
+that are neither ASCII nor Latin letters.  A word with such a character is looked
+up whole: a text may be cut before any space that a non-space character follows.
+Texts that hold a special token's string are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,17 +16,23 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 CUT = re.compile(r"(?= \S)")
-PLAIN = re.compile(r"[\t\n\r -&(-~]*")
-RUNS = re.compile(r" ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-CACHE_WORDS = 100_000
-CACHE_RUNS = 100_000
+# Without U+0130, which becomes a letter and a mark in lower case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ž"
+ODD = re.compile(rf"[^\t\n\r -&(-~{LETTERS}]")
+RUNS = re.compile(rf" ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
+JOINABLE = re.compile(rf" ?(?:[{LETTERS}]+|[0-9]+)")
+CACHE_RUNS = 300_000
+CACHE_IDS = 2_000_000
 CHUNK_BYTES = 1 << 20
+# Longer texts are cut into runs piece by piece.
+PIECE = 1 << 18
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
@@ -47,6 +52,14 @@ def in_chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator
             yield batch.slice(at, n)
 
 
+class Codes(dict):
+    """Numbers runs in the order in which they are first asked for."""
+
+    def __missing__(self, run: str) -> int:
+        self[run] = code = len(self)
+        return code
+
+
 class WordEncoder:
     """Encodes texts to little-endian 32-bit ids exactly as the tokenizer file does."""
 
@@ -59,90 +72,87 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.sign = self.tokenizer.encode("*", add_special_tokens=False).ids[-1]
-        self.known: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.codes = Codes()
+        # Ids of all known runs in a row, and where those of each run end.
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _whole(self, text: str) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
 
-    def _joined(self, runs: list[str]) -> list[bytes]:
+    def _joined(self, runs: list[str]) -> Iterator[np.ndarray]:
         """Ids of runs of letters or of digits, encoded many at a time with a sign before each."""
-        found = []
         for at in range(0, len(runs), 1000):
             # One text at a time, since the library's results take far more memory than the ids.
-            (encoding,) = self.tokenizer.encode_batch_fast(["*" + "*".join(runs[at : at + 1000])], add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4")
+            ids = self._whole("*" + "*".join(runs[at : at + 1000]))
             # Neither letters nor digits give the sign's id.
             edges = np.append(np.flatnonzero(ids == self.sign), len(ids)).tolist()
-            whole = ids.tobytes()
-            found += [whole[4 * a + 4 : 4 * b] for a, b in zip(edges, edges[1:])]
-        return found
-
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that are not in the cache, each with the space before it."""
-        cut = [RUNS.findall(w) if PLAIN.fullmatch(w) else (w,) for w in words]
-        new = {run for runs in cut for run in runs if run not in self.runs}
-        plain = [run for run in new if run.isascii() and run[-1:].isalnum() and run.lstrip(" ").isalnum()]
-        others = list(new.difference(plain))
-        fresh = dict(zip(plain, self._joined(plain)))
-        fresh.update(zip(others, self._ids(others)) if others else ())
-        ids = [b"".join([fresh[r] if r in fresh else self.runs[r] for r in runs]) for runs in cut]
-        if len(self.runs) < CACHE_RUNS:  # frequent words come early, so a full cache stays as it is
-            self.runs.update(fresh)
-        return ids
-
-    def _known(self, words: list[str]) -> list[bytes]:
-        """Ids of distinct words, each with a space before it."""
-        ids = list(map(self.known.get, words))
-        missing = [i for i, found in enumerate(ids) if found is None]
-        fresh = self._words([" " + words[i] for i in missing])
-        for i, found in zip(missing, fresh):
-            ids[i] = found
-        if len(self.known) < CACHE_WORDS:
-            self.known.update((words[i], ids[i]) for i in missing)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of one text."""
-        if any(s in text for s in self.special):
-            return self._ids([text])[0]
-        first, *words = CUT.split(text)  # white space in a row stays in one piece
-        places = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        ids = self._known([w[1:] for w in places])
-        return (self._words([first])[0] if first else b"") + b"".join([ids[places[w]] for w in words])
+            yield from (ids[a + 1 : b] for a, b in zip(edges, edges[1:]))
+
+    def _learn(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``ids`` and ``ends`` with those of new runs behind them."""
+        plain = list(map(bool, map(JOINABLE.fullmatch, runs)))
+        joined = self._joined(list(compress(runs, plain)))
+        found = [next(joined) if together else self._whole(run) for run, together in zip(runs, plain)]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) + len(self.ids)
+        return np.concatenate([self.ids, *found]), np.concatenate([self.ends, ends])
+
+    def _runs(self, text: str) -> Iterator[list[str]]:
+        """The text in runs and, where it has odd characters, whole words."""
+        at = 0
+        while at < len(text):
+            cut = CUT.search(text, at + PIECE) if len(text) - at > PIECE else None
+            end = cut.start() if cut else len(text)
+            while at < end:
+                odd = ODD.search(text, at, end)
+                if not odd:
+                    yield RUNS.findall(text[at:end])
+                    break
+                begin = text.rfind(" ", at, odd.start() + 1)
+                while begin > at and text[begin + 1 : begin + 2].isspace():
+                    begin = text.rfind(" ", at, begin)
+                begin = max(begin, at)
+                if begin > at:
+                    yield RUNS.findall(text[at:begin])
+                after = CUT.search(text, odd.end(), end)
+                at = after.start() if after else end
+                yield [text[begin:at]]
+            at = end
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """Ids of every text; null texts have none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        return [ids for at, n in chunks(texts) for ids in self._chunk(texts.slice(at, n))]
-
-    def _chunk(self, texts: pa.Array) -> list[bytes]:
-        split = pc.split_pattern(texts, " ")
-        begins = split.offsets.to_numpy()
-        begins = begins - begins[0]
-        coded = split.flatten().dictionary_encode()
-        codes, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-        firsts = [w or "" for w in split.flatten().take(pa.array(begins[:-1])).to_pylist()]
-        # The first word of a text has no space before it, so it gets a code of its own.
-        codes[begins[:-1]] = len(words) + np.arange(len(texts))
-
-        joined = np.array([not w or w[0].isspace() for w in words] + [False] * len(texts))
-        alone = np.add.reduceat(joined[codes], begins[:-1]) > 0
-        for special in self.special:
-            alone |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
-
-        pool = self._known(words) + [self._words([w])[0] if w else b"" for w in firsts]
-        sizes = np.array([len(i) // 4 for i in pool])
-        starts = (np.cumsum(sizes) - sizes)[codes]
-        counts = sizes[codes]
-        ends = np.cumsum(counts)
-        place = np.repeat(starts - ends + counts, counts) + np.arange(ends[-1])
-        ids = np.frombuffer(b"".join(pool), "<u4")[place]
-        edges = np.concatenate(([0], ends))[begins]
-        return [
-            self.encode(texts[i].as_py()) if alone[i] else ids[edges[i] : edges[i + 1]].tobytes() for i in range(len(texts))
-        ]
+        return [ids for at, n in chunks(texts) for ids in self._chunk(texts.slice(at, n).to_pylist())]
+
+    def _chunk(self, texts: list[str | None]) -> list[bytes]:
+        known, code = len(self.codes), self.codes.__getitem__
+        coded, edges, whole = [], [0], {}
+        for i, text in enumerate(texts):
+            n = edges[-1]
+            if text and any(special in text for special in self.special):
+                whole[i] = self._whole(text).tobytes()
+            elif text:
+                for runs in self._runs(text):
+                    coded.append(np.fromiter(map(code, runs), np.int64, len(runs)))
+                    n += len(runs)
+            edges.append(n)
+        fresh = list(islice(reversed(self.codes), len(self.codes) - known))[::-1]
+        ids, ends = self._learn(fresh) if fresh else (self.ids, self.ends)
+        if len(self.codes) <= CACHE_RUNS and len(ids) <= CACHE_IDS:
+            self.ids, self.ends = ids, ends
+        else:  # frequent runs come early, so a full cache stays as it is
+            for run in fresh:
+                del self.codes[run]
+
+        codes = np.concatenate(coded) if coded else np.empty(0, np.int64)
+        counts = ends[codes + 1] - ends[codes]
+        last = np.concatenate(([0], np.cumsum(counts)))
+        place = np.repeat(ends[codes] - last[:-1], counts) + np.arange(last[-1])
+        found, edges = ids[place], last[edges]
+        return [whole[i] if i in whole else found[edges[i] : edges[i + 1]].tobytes() for i in range(len(texts))]
+
+    def encode(self, text: str) -> bytes:
+        """Ids of one text."""
+        return self._chunk([text])[0]
 
 
 @lru_cache(maxsize=4)
