@@ -18,7 +18,7 @@ from tradelane.sources.tables import table_path
 from tradelane.streaming import contracts as contract_stream
 from tradelane.streaming import ledger as ledger_stream
 from tradelane.streaming import replies as reply_stream
-from tradelane.streaming.sources import feed_stream
+from tradelane.streaming.sources import backlog_stream, feed_stream
 
 
 def _polls(root, table):
@@ -108,6 +108,22 @@ def test_contract_stream_is_order_free(spark, request, tables):
     assert any("bucket=" in f for f in files) and not any("since_0" in f for f in files)
 
 
+def test_a_backlog_takes_few_micro_batches_and_files(spark, sf001):
+    _, polls = _polls(sf001, "wallet_feed")
+    work = tempfile.mkdtemp(prefix="backlog-")
+    landing = table_path(work, "wallet_feed")
+    os.makedirs(landing)
+    for i, poll in enumerate(polls[:40]):
+        _land(landing, f"poll-{i:03d}", poll)
+    store, checkpoint = TableStore(spark, os.path.join(work, "tables")), os.path.join(work, "checkpoint")
+    ledger_stream.stream_ledger(backlog_stream(spark, landing), store, checkpoint).awaitTermination()
+    batches = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+    assert 1 < len(batches) <= 16
+    # Less than one file for each of the shuffle's partitions.
+    assert len(ledger_stream.read_ledger(store).inputFiles()) <= len(batches)
+    _same(ledger_stream.read_ledger(store), jobs.wallet_ledger(spark, work))
+
+
 def test_stream_pattern_reads_a_single_file(spark, sf001):
     # A landed table that is one file streams the same rows as a batch read.
     assert jobs.wallet_ledger_stream(spark, sf001).count() == jobs.wallet_ledger(spark, sf001).count()

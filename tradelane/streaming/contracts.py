@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelane.plans.contracts import CONTRACT_FIELDS, SEEN, STATE_SCHEMA, keep_contracts, sightings_batch
 from tradelane.schemas import flat_schema
 from tradelane.sources.store import TableStore
+from tradelane.streaming.sources import adaptive
 
 CONTRACTS_TABLE = "contracts"
 FOLD_SCHEMA = flat_schema("fold bigint")
@@ -69,7 +70,7 @@ def stream_contracts(
     """Start the contracts stream; returns the running query."""
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        append_polls(store, batch, table)
+        append_polls(store, adaptive(batch), table)
         if batch_id % fold_every == fold_every - 1:
             fold(store, table)
 

@@ -20,6 +20,7 @@ from tradelane.operators.dedup import first_per_key
 from tradelane.plans.wallet import LEDGER_KEYS, ledger_batch
 from tradelane.schemas import LEDGER_SCHEMA
 from tradelane.sources.store import TableStore
+from tradelane.streaming.sources import adaptive
 
 LEDGER_TABLE = "wallet_ledger"
 
@@ -33,17 +34,19 @@ def append_unseen(store: TableStore, polls: DataFrame, table: str = LEDGER_TABLE
     micro-batch costs about its own size rather than the ledger's.  An empty
     micro-batch writes nothing.
     """
-    batch = ledger_batch(polls).persist()
+    # Kept before any shuffle, so that those after it still adapt to the batch's size.
+    polls = polls.persist()
     try:
-        lo, hi = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        lo, hi = polls.agg(F.min("transaction_id"), F.max("transaction_id")).first()
         if lo is None:
             return
         stored = store.read_appended(table, LEDGER_SCHEMA).where(F.col("transaction_id").between(lo, hi))
         known = stored.select(*LEDGER_KEYS, F.col("last_update").alias("stored_update"))
+        batch = ledger_batch(polls)
         same = [batch[key] == known[key] for key in LEDGER_KEYS]
         store.append(table, batch.join(known, [*same, known["stored_update"] <= batch["last_update"]], "left_anti"))
     finally:
-        batch.unpersist()
+        polls.unpersist()
 
 
 def stream_ledger(
@@ -62,7 +65,7 @@ def stream_ledger(
     """
     writer = (
         wallet_stream.writeStream.queryName(f"{table}_stream")
-        .foreachBatch(lambda batch, _batch_id: append_unseen(store, batch, table))
+        .foreachBatch(lambda batch, _batch_id: append_unseen(store, adaptive(batch), table))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradelane.plans import replies as plans
 from tradelane.schemas import flat_schema
 from tradelane.sources.store import TableStore
+from tradelane.streaming.sources import adaptive
 
 TABLES = {"region_orders": "orders", "structure_orders": "orders", "contracts": "contracts", "contract_items": "contract_items",
           "wallet": "ledger", "history": "history"}
@@ -62,7 +63,7 @@ def take_replies(store: TableStore, batch: DataFrame) -> None:
 def stream_replies(replies: DataFrame, store: TableStore, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream of replies; it works through all that landed and stops, or goes on every ``processing_time``."""
     writer = replies.writeStream.queryName("replies_stream").option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(lambda batch, _batch_id: take_replies(store, batch))
+    writer = writer.foreachBatch(lambda batch, _batch_id: take_replies(store, adaptive(batch)))
     return writer.trigger(**({"processingTime": processing_time} if processing_time else {"availableNow": True})).start()
 
 
