@@ -153,6 +153,14 @@ def test_repeated_words_against_all_passages(docs):
         assert (left[d]["n_removed"] > 0) == bool(gone) and (gone or left[d]["text"] == text)
 
 
+def test_repeated_words_need_one_python_process_a_task(docs, monkeypatch, capsys):
+    staged = repeats.staged
+    monkeypatch.setattr(repeats, "staged", lambda df, label: df.explain() or staged(df, label))
+    repeats.without_repeated_words(docs, 51)
+    anchors = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert anchors.count("MapInArrow") == 1
+
+
 def test_pipeline_cuts_passages_of_over_50_words(spark):
     short, kanji = " ".join(f"{a}{b}" for a in "abcdefg" for b in "stuvwxyz")[: 51 * 3 - 1], "".join(map(chr, range(0x4E00, 0x4E33)))
     fifty = short[: 50 * 3 - 1].upper()
