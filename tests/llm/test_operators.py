@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tradelane.llm import decontamination, id_files, licenses, packing, quality, repeats, shards, simhash, token_counts, url_rules
 from tradelane.llm.queries import BYTE_BPE, WORD_BPE, tokenizer_file
-from tradelane.llm.token_ids import WordEncoder
+from tradelane.llm.token_ids import WordEncoder, run_starts
 from tradelane.session import run_folder
 from tradelane.sources.tables import table_path
 
@@ -196,6 +196,14 @@ def test_word_encoder_gives_the_ids_of_the_library(name):
         assert ids == words.encode(text or "")
 
 
+def test_runs_of_many_texts_are_found_at_once():
+    texts = [["Two", " words", "  ", " élan", "\n", "\n", "x", "42", " 7", "...", " "], [], [" "], ["a", " don't.5", " b"], ["ж1", " «ж»\u3000", " !\u2003 \u3000c", " d"]]
+    joined = ["".join(runs).encode() for runs in texts]
+    begins = np.cumsum([0, *map(len, joined)])
+    starts = run_starts(np.frombuffer(b"".join(joined), np.uint8), begins)
+    assert starts.tolist() == np.cumsum([0, *(len(run.encode()) for runs in texts for run in runs)])[:-1].tolist()
+
+
 def test_decontamination_tolerates_replaced_words(spark):
     item = [f"w{i}" for i in range(30)]
     changed = [w if i % 9 != 4 else "other" for i, w in enumerate(item)]
