@@ -140,6 +140,15 @@ def test_repeats_against_all_substrings(docs, keep_first, crowd, monkeypatch):
         assert left[d]["n_removed"] == len(gone)
 
 
+def test_rows_equal_in_id_and_text_repeat_each_other(spark):
+    twice, once, short = ("".join(f"{k}{i} " for i in range(200)) for k in "abc")
+    rows = [(1, twice), (1, twice), (None, twice[::-1]), (None, twice[::-1]), (2, once), (3, short[:399]), (3, short[:399])]
+    left = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 400, keep_first=False).collect()
+    assert Counter((r["doc_id"], bytes(r["kept"]).decode(), r["n_removed"], r["n_spans"]) for r in left) == Counter(
+        [(1, "", len(twice), 1), (None, "", len(twice), 1)] * 2 + [(2, once, 0, 0)] + [(3, short[:399], 0, 0)] * 2
+    )
+
+
 def test_repeated_words_against_all_passages(docs):
     left, seen = by_id(repeats.without_repeated_words(docs, 51)), set()
     for d, text in enumerate(TEXTS):
