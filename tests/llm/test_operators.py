@@ -227,7 +227,7 @@ def test_decontamination_finds_short_items_with_one_word_in_five_replaced(spark)
     def replaced(n, places):
         return " ".join("other" if i in places else f"w{n}x{i}" for i in range(n))
 
-    kept = [(15, {i}) for i in range(15)] + [(20, {3, 16}), (15, {3, 7, 11}), (9, {4}), (13, {0, 12})]
+    kept = [(15, {i}) for i in range(15)] + [(20, {3, 16}), (15, {3, 7, 11}), (9, {4}), (13, {0, 12}), (14, {0, 6, 13})]
     kept += [(n, set(range(k, n, 5))) for n in (15, 16, 40) for k in range(5)]
     gone = [(15, {2, 5, 8, 11}), (20, set(range(12, 20))), (9, {2, 6})]
     rows = [(i, f"start {replaced(*case)} end") for i, case in enumerate(kept + gone)]
