@@ -256,6 +256,23 @@ def test_decontamination_of_a_text_that_repeats_one_word(spark):
     assert sorted(tuple(r) for r in found) == [(0, 1, 0, 15, 15, 0, 100_000), (1, 1, 0, 15, 15, 0, 23), (1, 1, 49, 15, 14, 47, 17)]
 
 
+def test_short_texts_are_hashed_together(monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_TOGETHER", 6)
+    texts = ["a b", None, "c d e", "", "f", "g " * 9, "h", None]
+    groups = [[len(codes) for codes in group] for group in decontamination.grouped_codes(texts)]
+    assert groups == [[2, 0, 3, 0, 1], [9], [1, 0]]
+
+
+def test_decontamination_keeps_neighbouring_texts_apart(spark):
+    item, short = [f"w{i}" for i in range(20)], "very short item"
+    texts = [" ".join(item[:8]), " ".join(item[8:]), None, " ".join(item), "", "very short", "item", f"so {short}", " ".join(item)]
+    ids = [0, 1, 2, None, 4, 5, 6, 7, 7]
+    docs = spark.createDataFrame([*zip(ids, texts)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, short)], "item_id long, text string")
+    found = {tuple(r)[:5] for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {(None, 1, 0, 20, 20), (7, 2, 1, 3, 3), (7, 1, 0, 20, 20)}
+
+
 def test_decontamination_against_every_alignment(spark):
     words = [f"w{i}" for i in range(12)]
     items = [list(rng.choice(words, n)) for n in (9, 14, 20, 33)]

op1_benchmark_overlaps: hash the words of many short texts at once

Symptom: Looking for benchmark passages took 172 CPU seconds per GB of documents, 155 of them in Python.
Evidence: Over 10,000 documents in one process, 4.3 of 6.0 CPU seconds went into hashing and filter lookups, which made dozens of array calls for every short text; the same arithmetic over long arrays took 0.4 seconds.
Fix: Neighbouring texts are hashed together, up to 32,768 words at a time, and places where a mask would reach into the next text are dropped. Hashes, hits and stretches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 318 -> 228 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1544 -> 624 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.15 GB, longest task 50 -> 15 s, peak JVM execution memory of a task 141 -> 141 MB; with hot keys, at 0.6 GB of input CPU 221 -> 122 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -14,7 +14,7 @@ lower case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from zlib import crc32
 
@@ -34,6 +34,8 @@ SHORT = len(MASKS[0])
 EXACT_BELOW = 9
 # Words of context kept on each side of a hit; an overlap has hits closer than this.
 REACH = 64
+# Short texts are hashed together up to this many words; their arrays fit a processor's cache.
+WORDS_TOGETHER = 1 << 15
 # An item is laid over this many places of a stretch at a time.
 BLOCK = 4096
 FILTER_BITS = 24
@@ -60,6 +62,20 @@ def seed_hashes(codes: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
+def grouped_codes(texts: Iterable[str | None]) -> Iterator[list[np.ndarray]]:
+    """Word codes of every text in turn, in groups of ``WORDS_TOGETHER`` words at most or a single text."""
+    group, size = [], 0
+    for text in texts:
+        codes = word_codes(text)
+        if group and size + len(codes) > WORDS_TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(codes)
+        size += len(codes)
+    if group:
+        yield group
+
+
 def _seeds(items: DataFrame) -> DataFrame:
     """All seed hashes of the benchmark: gram, item, body, place and ``size``, the item's number of words."""
 
@@ -110,35 +126,44 @@ def _regions(docs: DataFrame, bloom: np.ndarray, short: list[int]) -> DataFrame:
             hit &= (bloom[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
         return np.flatnonzero(hit)
 
+    def hits(texts: list[np.ndarray], masks: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number, places and hashes of each text that may have hits; all texts are hashed at once."""
+        codes, ends = np.concatenate(texts), np.cumsum([len(t) for t in texts])
+        found = []
+        for mask in masks:
+            hashes = seed_hashes(codes, mask)
+            at = maybe(hashes)
+            # A mask may not reach into the next text.
+            at = at[at + len(mask) <= ends[np.searchsorted(ends, at, "right")]]
+            found.append((at, hashes[at].view(np.int64)))
+        at, gram = map(np.concatenate, zip(*found))
+        order = np.argsort(at, kind="stable")
+        at, gram = at[order], gram[order]
+        numbers, firsts = np.unique(np.searchsorted(ends, at, "right"), return_index=True)
+        for i, first, last in zip(numbers, firsts, [*firsts[1:], len(at)]):
+            yield i, at[first:last] - (ends[i] - len(texts[i])), gram[first:last]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, words, grams, places = [], [], [], [], []
-            for i, text in enumerate(batch["text"]):
-                codes = word_codes(text.as_py())
+            row = 0
+            for texts in grouped_codes(text.as_py() for text in batch["text"]):
                 for n in short:
-                    hashed = seed_hashes(codes, "1" * n)
-                    at = maybe(hashed)
-                    if len(at):
-                        rows.append(i)
+                    for i, at, gram in hits(texts, ["1" * n]):
+                        rows.append(row + i)
                         starts.append(0)
                         words.append(b"")
-                        grams.append(hashed[at].view(np.int64))
+                        grams.append(gram)
                         places.append(at)
-                hashes = [seed_hashes(codes, m) for m in MASKS]
-                found = [maybe(h) for h in hashes]
-                at = np.concatenate(found)
-                if not len(at):
-                    continue
-                gram = np.concatenate([h[f] for h, f in zip(hashes, found)]).view(np.int64)
-                order = np.argsort(at, kind="stable")
-                at, gram = at[order], gram[order]
-                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > REACH) + 1):
-                    start = max(0, int(at[part[0]]) - REACH)
-                    rows.append(i)
-                    starts.append(start)
-                    words.append(codes[start : int(at[part[-1]]) + SPAN + REACH].tobytes())
-                    grams.append(gram[part])
-                    places.append(at[part] - start)
+                for i, at, gram in hits(texts, MASKS):
+                    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > REACH) + 1):
+                        start = max(0, int(at[part[0]]) - REACH)
+                        rows.append(row + i)
+                        starts.append(start)
+                        words.append(texts[i][start : int(at[part[-1]]) + SPAN + REACH].tobytes())
+                        grams.append(gram[part])
+                        places.append(at[part] - start)
+                row += len(texts)
             # The hits follow from the words, but for items without words around them.
             stretch = [blake2b(w + p.tobytes() + g.tobytes(), digest_size=16).digest() for w, p, g in zip(words, places, grams)]
             yield pa.RecordBatch.from_arrays(
