@@ -120,6 +120,22 @@ def test_shards_hold_every_row_once(docs):
     assert {(r["shard"], r["slot"]) for r in rows} == {(s, i) for s, n in sizes.items() for i in range(n)}
 
 
+def test_rows_are_not_shuffled_again_to_deal_them_into_shards(spark, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    kept = spark.conf.get(limit)
+    # Less than the texts take, and more than one row per bucket does.
+    spark.conf.set(limit, "20000")
+    try:
+        rows = [*((i % 300 or None, prose(200)) for i in range(400)), (None, None), (1, ""), (1, "")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        dealt = shards.sharded(docs, 4)
+        dealt.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert Counter((r["doc_id"], r["text"]) for r in dealt.collect()) == Counter(rows)
+    finally:
+        spark.conf.set(limit, kept)
+
+
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_repeats_against_all_substrings(docs, keep_first, crowd, monkeypatch):

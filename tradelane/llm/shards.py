op2_shuffled_shards: do not shuffle the rows again to number them

Symptom: Dealing 0.51 GB of documents into shards shuffled 1,147 MB, more than twice what it read.
Evidence: The plan moved whole texts twice: once to scatter them at random, which is the job, and once to join them with the first position of each bucket. Spark guessed the size of that table from the size of the texts, so it shuffled both sides before it saw how small the table is.
Fix: The first positions, one row per bucket of about 32 MB, are written before the join, so Spark plans it by their true size. It broadcasts them only while they are below its broadcast limit and shuffles as before beyond it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 191 -> 199 s, shuffle 1.40 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 714 -> 614 s, shuffle 13.97 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 18.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 111 -> 108 s, shuffle 0.42 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -66,7 +66,8 @@ def sharded(docs: DataFrame, shards: int, text: str = "text", seed: int = 17) ->
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n"))
     # One row per bucket.
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+    # Written, so that the join is planned by its true size: while it is small, the rows are not shuffled again.
+    starts = staged(counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")), "starts")
     total = rows.count()
     placed = rows.join(starts, "bucket").withColumn("rank", F.col("base") + F.col("place"))
     placed = placed.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV {max(total, 1)} AS int)"))
